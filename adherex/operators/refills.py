@@ -134,7 +134,7 @@ def rx_fill_summary(fills: DataFrame) -> DataFrame:
         F.max("fill_date").alias("last_fill_date"),
         F.count(F.lit(1)).alias("num_fills"),
         F.sum(F.col("days_supply").cast("long")).alias("total_days_supply"),
-        F.max_by("supply_end", "fill_date").alias("supply_end"),
+        F.max("supply_end").alias("supply_end"),
     )
 
 
