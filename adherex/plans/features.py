@@ -109,9 +109,9 @@ def patient_feature_parts(
     return per_patient.join(pdc, "patient_id", "left")
 
 
-def feature_table_unfilled(
+def features_from_fills(
     patients: DataFrame,
-    refills: DataFrame,
+    fills: DataFrame,
     as_of: dt.date = AS_OF,
     feature_cutoff: dt.date | None = None,
     label_as_of: dt.date | None = None,
@@ -119,13 +119,7 @@ def feature_table_unfilled(
     label_days: int = LABEL_WINDOW_DAYS,
     threshold: float = ADHERENCE_THRESHOLD,
 ) -> DataFrame:
-    """The feature table before zero-filling, with the label (never null).
-
-    ``feature_cutoff`` restricts the features to fills dated on or before it
-    (gaps recomputed from those fills alone); ``as_of`` is then the features'
-    as-of date while the label uses ``label_as_of`` and all fills.
-    """
-    fills = valid_fills(refills)
+    """The feature table before zero-filling, from valid fills (see ``valid_fills``)."""
     feature_fills = fills
     if feature_cutoff is not None:
         feature_fills = fills.filter(F.col("fill_date") <= lit_date(feature_cutoff))
@@ -141,6 +135,24 @@ def feature_table_unfilled(
     return joined.select(*FEATURE_COLUMNS)
 
 
+def feature_table_unfilled(
+    patients: DataFrame,
+    refills: DataFrame,
+    as_of: dt.date = AS_OF,
+    feature_cutoff: dt.date | None = None,
+    label_as_of: dt.date | None = None,
+) -> DataFrame:
+    """The feature table before zero-filling, with the label (never null).
+
+    ``feature_cutoff`` restricts the features to fills dated on or before it
+    (gaps recomputed from those fills alone); ``as_of`` is then the features'
+    as-of date while the label uses ``label_as_of`` and all fills.
+    """
+    return features_from_fills(
+        patients, valid_fills(refills), as_of, feature_cutoff, label_as_of
+    )
+
+
 def zero_fill(features: DataFrame) -> DataFrame:
     numeric = [c for c in features.columns if c != "patient_id"]
     return features.na.fill(0, subset=numeric)
