@@ -108,6 +108,19 @@ def days_covered(
     )
 
 
+def days_covered_in_windows(
+    spans: DataFrame,
+    windows: dict[str, tuple[dt.date, int]],
+    keys: list[str] | tuple[str, ...] = ("patient_id",),
+) -> DataFrame:
+    """Per key, days covered in each named window ``name -> (as_of, n)``, in one aggregate."""
+    sums = [
+        F.sum(overlap_days("span_start", "span_end", *window_bounds(as_of, n))).cast("long").alias(name)
+        for name, (as_of, n) in windows.items()
+    ]
+    return spans.groupBy(*keys).agg(*sums)
+
+
 def pdc(fills: DataFrame, as_of: dt.date = AS_OF, window_days: int = FEATURE_WINDOW_DAYS) -> DataFrame:
     """Proportion of days covered over ``[as_of - n, as_of)``, all drugs together.
 

@@ -95,7 +95,8 @@ def refill_sequence(fills: DataFrame) -> DataFrame:
     within = fills.withColumn("_local_n", F.row_number().over(local) - 1).withColumn(
         "_prev_local_end", F.lag("supply_end").over(local)
     )
-    days = fills.groupBy("rx_id", "fill_date").agg(
+    # Same partitioning as ``within``: the per-day summary needs no new shuffle.
+    days = within.groupBy("rx_id", "fill_date").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("supply_end", F.col("refill_id")).alias("_last_end"),
     )

@@ -82,11 +82,18 @@ def patient_feature_parts(
     fills: DataFrame,
     as_of: dt.date = AS_OF,
     window_days: int = FEATURE_WINDOW_DAYS,
+    label_window: tuple[dt.date, int] | None = None,
 ) -> DataFrame:
-    """Per-patient refill features before joining onto patients (nulls kept)."""
+    """Per-patient refill features before joining onto patients (nulls kept).
+
+    With ``label_window = (label_as_of, n)`` the covered days of the label
+    window come out of the same span aggregate as ``days_covered_90d``.
+    """
     stats = pf.fill_statistics(refill_sequence(fills), as_of, window_days)
-    spans = cov.covered_spans(fills)
-    covered = cov.days_covered(spans, as_of, window_days)
+    windows = {"_pdc_days": (as_of, window_days)}
+    if label_window is not None:
+        windows["days_covered_90d"] = label_window
+    covered = cov.days_covered_in_windows(cov.covered_spans(fills), windows)
     per_patient = stats.select(
         "patient_id",
         "avg_refill_gap_days",
@@ -103,10 +110,12 @@ def patient_feature_parts(
             F.least(F.col("_window_supply") / F.lit(float(window_days)), F.lit(1.0)),
         ).alias("prior_mpr"),
     )
-    pdc = covered.select(
-        "patient_id", (F.col("days_covered") / F.lit(float(window_days))).alias("prior_pdc")
+    coverage = covered.select(
+        "patient_id",
+        (F.col("_pdc_days") / F.lit(float(window_days))).alias("prior_pdc"),
+        *(["days_covered_90d"] if label_window is not None else []),
     )
-    return per_patient.join(pdc, "patient_id", "left")
+    return per_patient.join(coverage, "patient_id", "left")
 
 
 def features_from_fills(
@@ -119,19 +128,26 @@ def features_from_fills(
     label_days: int = LABEL_WINDOW_DAYS,
     threshold: float = ADHERENCE_THRESHOLD,
 ) -> DataFrame:
-    """The feature table before zero-filling, from valid fills (see ``valid_fills``)."""
-    feature_fills = fills
-    if feature_cutoff is not None:
-        feature_fills = fills.filter(F.col("fill_date") <= lit_date(feature_cutoff))
+    """The feature table before zero-filling, from valid fills (see ``valid_fills``).
+
+    When the features see all fills, the label's covered days come from the
+    same spans and aggregate as the PDC; with a cut-off the label is built
+    separately over all fills.
+    """
+    base = patients.select("patient_id", "age", "chronic_flag", "gender_proxy")
+    if feature_cutoff is None:
+        parts = patient_feature_parts(fills, as_of, window_days, (label_as_of or as_of, label_days))
+        days = F.coalesce(F.col("days_covered_90d"), F.lit(0))
+        joined = base.join(parts, "patient_id", "left").withColumn(
+            LABEL, F.when(days / F.lit(float(label_days)) < F.lit(threshold), 1).otherwise(0)
+        )
+        return joined.select(*FEATURE_COLUMNS)
+    feature_fills = fills.filter(F.col("fill_date") <= lit_date(feature_cutoff))
     parts = patient_feature_parts(feature_fills, as_of, window_days)
     label = cov.adherence_label(
         patients, fills, label_as_of or as_of, label_days, threshold
     ).select("patient_id", LABEL)
-    joined = (
-        patients.select("patient_id", "age", "chronic_flag", "gender_proxy")
-        .join(parts, "patient_id", "left")
-        .join(label, "patient_id", "left")
-    )
+    joined = base.join(parts, "patient_id", "left").join(label, "patient_id", "left")
     return joined.select(*FEATURE_COLUMNS)
 
 

@@ -36,15 +36,25 @@ def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.model_input(ft.feature_table(patients, refills))
 
 
-def prepare_model_data(model_input: DataFrame, out_dir: str) -> DataFrame:
+def _raw_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    patients = read_table(spark, data_dir, "patients")
+    refills = read_table(spark, data_dir, "refills")
+    return ft.model_input(ft.feature_table_unfilled(patients, refills))
+
+
+def prepare_model_data(raw_model_input: DataFrame, out_dir: str) -> DataFrame:
     """Audit, zero-fill, split and write ``train`` and ``test`` tables.
 
-    Returns both tables, read back, with a ``split`` column.
+    ``raw_model_input`` is the model input before zero-filling.  It is
+    written once (so the features are computed once and their lineage ends
+    there); the audit, the class log, the split and both writes read that
+    table.  Returns both tables, read back, with a ``split`` column.
     """
-    qa.log_rows("missing values per feature", qa.missing_value_audit(model_input, FEATURES))
-    filled = qa.impute_zero(model_input, FEATURES)
+    raw = write_parquet(raw_model_input, f"{out_dir}/model_input_raw")
+    qa.log_rows("missing values per feature", qa.missing_value_audit(raw, FEATURES))
+    filled = qa.impute_zero(raw, FEATURES)
     qa.log_rows("class distribution", qa.class_distribution(filled, LABEL))
-    split = prep.stratified_split(filled, LABEL)
+    split = write_parquet(prep.stratified_split(filled, LABEL), f"{out_dir}/split")
     train = write_parquet(split.filter(F.col("split") == "train"), f"{out_dir}/train")
     test = write_parquet(split.filter(F.col("split") == "test"), f"{out_dir}/test")
     return train.unionByName(test)
@@ -52,7 +62,7 @@ def prepare_model_data(model_input: DataFrame, out_dir: str) -> DataFrame:
 
 def prepare_model_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input split 80/20 by label and written as train and test tables."""
-    return prepare_model_data(_model_input(spark, data_dir), output_path(spark, "model_data"))
+    return prepare_model_data(_raw_model_input(spark, data_dir), output_path(spark, "model_data"))
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +108,7 @@ def coefficient_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     out = output_path(spark, "model_data")
-    prepare_model_data(_model_input(spark, data_dir), out)
+    prepare_model_data(_raw_model_input(spark, data_dir), out)
     return spark.read.parquet(f"{out}/train"), spark.read.parquet(f"{out}/test")
 
 

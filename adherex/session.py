@@ -49,11 +49,10 @@ def shared_dir(spark: SparkSession) -> str:
         if current.isDefined():
             configured = current.get()
     if configured:
-        return configured.rstrip("/")
+        return configured.rstrip("/").removeprefix("file:")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     folder = tempfile.mkdtemp(prefix="adherex-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -20,8 +20,6 @@ def sf_dir(sf: str = "0.01") -> str:
 def spark():
     session = local_session(app="adherex-tests", cores="*", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="adherex-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adherex-tests-"))
     yield session
     session.stop()
