@@ -285,3 +285,21 @@ def refill_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "refill_feed"),
         output_path(spark, "ingest"),
     )
+
+
+# Further reports ----------------------------------------------------------
+
+
+def coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncovered runs between each patient's covered spans, up to the as-of date."""
+    return cov.coverage_gaps(cov.covered_spans(_fills(spark, data_dir, False)))
+
+
+def persistence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first fill to the first gap longer than 60 days, censored at the as-of date."""
+    return cov.persistence(_fills(spark, data_dir, False))
+
+
+def feed_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected lines per landing file."""
+    return fd.file_summary(fd.parse_feed(read_table(spark, data_dir, "refill_feed")))
