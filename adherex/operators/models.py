@@ -34,7 +34,7 @@ def fit_logistic_regression(
     train: DataFrame, features: list[str], label: str, c: float = LR_C, max_iter: int = LR_MAX_ITER
 ) -> PipelineModel:
     """Scale, assemble and fit the weighted L2 logistic regression."""
-    weighted = with_class_weights(train, label).persist()
+    weighted = training_input(with_class_weights(train, label)).persist()
     try:
         stats = [
             (r["feature"], r["mean"], r["std"])
@@ -71,7 +71,7 @@ def fit_random_forest(
     seed: int = SEED,
 ) -> PipelineModel:
     """Assemble the unscaled features and fit the weighted random forest."""
-    weighted = with_class_weights(train, label)
+    weighted = training_input(with_class_weights(train, label))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -82,10 +82,27 @@ def fit_random_forest(
         minInstancesPerNode=leaf,
         featureSubsetStrategy=per_split,
         seed=seed,
+        maxMemoryInMB=RF_MEMORY_MB,
     )
     return Pipeline(stages=[assembler, forest]).fit(weighted)
 
 
+RF_MEMORY_MB = 1024
+
+
+def training_input(df: DataFrame) -> DataFrame:
+    """Rows for an iterative fit, spread over at least the cluster's default parallelism.
+
+    Fits pass over their input once per iteration or tree level, so a small
+    training table written as a few files would otherwise keep most cores idle.
+    Larger inputs already have more partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession()
 
