@@ -5,6 +5,7 @@ from adherex.sources.tables import (
     PATIENTS_SCHEMA,
     PRESCRIPTIONS_SCHEMA,
     REFILLS_SCHEMA,
+    read_csv,
     read_table,
     read_tables,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "PATIENTS_SCHEMA",
     "PRESCRIPTIONS_SCHEMA",
     "REFILLS_SCHEMA",
+    "read_csv",
     "read_table",
     "read_tables",
 ]

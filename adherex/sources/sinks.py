@@ -11,6 +11,8 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from adherex.sources.tables import CSV_NULL, CSV_TIMESTAMP, read_csv
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("overwrite")
@@ -23,10 +25,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Headered CSV folder without an index column; read back under ``df``'s schema.
 
-    Doubles are written in their shortest round-trip form, so they read back exactly.
+    Doubles are written in their shortest round-trip form, so they read back
+    exactly; leading and trailing blanks in text are kept.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIMESTAMP)
+        .option("nullValue", CSV_NULL)
+        .csv(path)
+    )
+    return read_csv(df.sparkSession, path, df.schema)
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:

@@ -68,17 +68,45 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+# Timestamps in CSV keep microseconds and the UTC offset.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Null is written as \N so that it stays distinct from the empty string.
+CSV_NULL = "\\N"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` (``<name>.parquet``) under its declared schema."""
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table of ``data_dir`` (``<name>.parquet`` or ``<name>.csv``) under its declared schema."""
+    if fmt == "csv":
+        return read_csv(spark, table_path(data_dir, name, "csv"), SCHEMAS.get(name))
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """Read a headered CSV file or folder under a declared schema (no inference).
+
+    Malformed values become null rather than failing the job, as the text
+    columns of dispensing extracts often carry stray values; the feed's own
+    validation rules apply to the raw text instead.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIMESTAMP)
+        .option("nullValue", CSV_NULL)
+    )
+    if schema is None:
+        raise ValueError("a declared schema is required to read CSV")
+    return reader.schema(schema).csv(path)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

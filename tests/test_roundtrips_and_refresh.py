@@ -18,7 +18,7 @@ from adherex.sources import read_table
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def test_csv_export_round_trip_and_overwrite(spark, tmp_path):
@@ -95,3 +95,13 @@ def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
     assert got == expected
     for untouched in ("E", "F"):
         assert got[untouched] == before[untouched]
+
+
+def test_csv_tables_read_under_declared_schemas(spark, tmp_path):
+    data = sf_dir("0.001")
+    for name in ("patients", "prescriptions", "refills", "refill_feed"):
+        table = read_table(spark, data, name)
+        write_csv(table, str(tmp_path / f"{name}.csv"))
+        back = read_table(spark, str(tmp_path), name, fmt="csv")
+        assert back.schema == table.schema
+        assert _rows(back) == _rows(table)
