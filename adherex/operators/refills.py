@@ -39,23 +39,30 @@ def current_versions(refills: DataFrame, columns: list[str] | None = None) -> Da
     )
 
 
-def valid_fills(refills: DataFrame, with_class: bool = True) -> DataFrame:
+FILL_COLUMNS = ("rx_id", "patient_id", "drug_class", "fill_date", "days_supply")
+COVERAGE_COLUMNS = ("patient_id", "fill_date", "days_supply")
+
+
+def valid_fills(
+    refills: DataFrame, with_class: bool = True, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """Current claims that count as fills, with their exclusive supply end.
 
     A valid fill has a patient, a fill date and a positive supply.  Columns:
-    refill_id, rx_id, patient_id, [drug_class, class_key,] fill_date,
-    days_supply, supply_end (the first day no longer covered).
+    refill_id, the carried claim columns (by default rx_id, patient_id,
+    drug_class with its normalised ``class_key``, fill_date, days_supply) and
+    supply_end (the first day no longer covered).  ``columns`` narrows the
+    carried columns, for example to ``COVERAGE_COLUMNS``, so the scan reads
+    only what the caller needs; ``with_class=False`` drops the drug class.
     """
-    cols = ["rx_id", "patient_id", "fill_date", "days_supply"]
-    if with_class:
-        cols.insert(2, "drug_class")
+    cols = [c for c in (columns or FILL_COLUMNS) if with_class or c != "drug_class"]
     current = current_versions(refills, cols)
     fills = current.filter(
         F.col("patient_id").isNotNull()
         & F.col("fill_date").isNotNull()
         & (F.col("days_supply") > 0)
     ).withColumn("supply_end", F.date_add("fill_date", F.col("days_supply")))
-    if with_class:
+    if "drug_class" in cols:
         fills = fills.withColumn("class_key", drug_class_key("drug_class"))
     return fills.drop("loaded_at")
 

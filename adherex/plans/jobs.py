@@ -21,6 +21,7 @@ from adherex.operators.refills import (
     duplicates_audit,
     fills_in_window,
     orphan_refills,
+    COVERAGE_COLUMNS,
     refill_sequence,
     rx_fill_summary,
     valid_fills,
@@ -35,6 +36,11 @@ def _fills(spark: SparkSession, data_dir: str, with_class: bool = True) -> DataF
     return valid_fills(read_table(spark, data_dir, "refills"), with_class)
 
 
+def _coverage_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid fills with only the columns coverage needs (patient, date, supply)."""
+    return valid_fills(read_table(spark, data_dir, "refills"), columns=COVERAGE_COLUMNS)
+
+
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.fill_statistics(refill_sequence(_fills(spark, data_dir)))
 
@@ -90,54 +96,54 @@ def fills_in_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills' covered days clipped to the 180-day window."""
-    return cov.coverage_intervals(_fills(spark, data_dir, False))
+    return cov.coverage_intervals(_coverage_fills(spark, data_dir))
 
 
 def coverage_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per recent fill and supplied day."""
-    return cov.coverage_days(_fills(spark, data_dir, False))
+    return cov.coverage_days(_coverage_fills(spark, data_dir))
 
 
 def covered_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of covered days per patient over all history."""
-    return cov.covered_spans(_fills(spark, data_dir, False))
+    return cov.covered_spans(_coverage_fills(spark, data_dir))
 
 
 def pdc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped proportion of days covered over the last 180 days."""
-    return cov.pdc(_fills(spark, data_dir, False))
+    return cov.pdc(_coverage_fills(spark, data_dir))
 
 
 def pdc_unclipped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse PDC from fills dated in the last 180 days."""
-    return cov.pdc_unclipped(_fills(spark, data_dir, False))
+    return cov.pdc_unclipped(_coverage_fills(spark, data_dir))
 
 
 def mpr_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possession ratio of the closed 180-day window, capped at 1."""
-    return cov.mpr(_fills(spark, data_dir, False))
+    return cov.mpr(_coverage_fills(spark, data_dir))
 
 
 def mpr_open_ended_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse possession ratio with no upper date bound."""
-    return cov.mpr_open_ended(_fills(spark, data_dir, False))
+    return cov.mpr_open_ended(_coverage_fills(spark, data_dir))
 
 
 def adherence_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """90-day non-adherence label per patient."""
-    return cov.adherence_label(read_table(spark, data_dir, "patients"), _fills(spark, data_dir, False))
+    return cov.adherence_label(read_table(spark, data_dir, "patients"), _coverage_fills(spark, data_dir))
 
 
 def adherence_label_unclipped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse 90-day label from unclipped recent supply."""
     return cov.adherence_label_unclipped(
-        read_table(spark, data_dir, "patients"), _fills(spark, data_dir, False)
+        read_table(spark, data_dir, "patients"), _coverage_fills(spark, data_dir)
     )
 
 
 def pdc_by_month_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 180-day PDC at each month end, June 2022 to December 2023."""
-    return cov.pdc_by_month_end(_fills(spark, data_dir, False))
+    return cov.pdc_by_month_end(_coverage_fills(spark, data_dir))
 
 
 def adherence_by_drug_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,12 +298,12 @@ def refill_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncovered runs between each patient's covered spans, up to the as-of date."""
-    return cov.coverage_gaps(cov.covered_spans(_fills(spark, data_dir, False)))
+    return cov.coverage_gaps(cov.covered_spans(_coverage_fills(spark, data_dir)))
 
 
 def persistence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from first fill to the first gap longer than 60 days, censored at the as-of date."""
-    return cov.persistence(_fills(spark, data_dir, False))
+    return cov.persistence(_coverage_fills(spark, data_dir))
 
 
 def feed_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from adherex.operators import models as md
 from adherex.operators import prep
 from adherex.operators import quality as qa
 from adherex.operators.coverage import adherence_label
-from adherex.operators.refills import valid_fills
+from adherex.operators.refills import COVERAGE_COLUMNS, valid_fills
 from adherex.plans import features as ft
 from adherex.session import output_path
 from adherex.sources import read_table
@@ -67,7 +67,7 @@ def prepare_model_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = read_table(spark, data_dir, "patients")
-    fills = valid_fills(read_table(spark, data_dir, "refills"), with_class=False)
+    fills = valid_fills(read_table(spark, data_dir, "refills"), columns=COVERAGE_COLUMNS)
     return adherence_label(patients, fills).select("patient_id", LABEL)
 
 
