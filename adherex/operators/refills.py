@@ -99,13 +99,15 @@ def refill_sequence(fills: DataFrame) -> DataFrame:
     days.
     """
     local = Window.partitionBy("rx_id", "fill_date").orderBy("refill_id")
-    within = fills.withColumn("_local_n", F.row_number().over(local) - 1).withColumn(
-        "_prev_local_end", F.lag("supply_end").over(local)
+    whole_day = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within = (
+        fills.withColumn("_local_n", F.row_number().over(local) - 1)
+        .withColumn("_prev_local_end", F.lag("supply_end").over(local))
+        .withColumn("_day_n", F.count(F.lit(1)).over(whole_day))
     )
-    # Same partitioning as ``within``: the per-day summary needs no new shuffle.
-    days = within.groupBy("rx_id", "fill_date").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by("supply_end", F.col("refill_id")).alias("_last_end"),
+    # The day's last fill carries the day's summary: one row per prescription-day.
+    days = within.filter(F.col("_local_n") == F.col("_day_n") - 1).select(
+        "rx_id", "fill_date", F.col("_day_n").alias("_n"), F.col("supply_end").alias("_last_end")
     )
     across = Window.partitionBy("rx_id").orderBy("fill_date")
     days = days.select(
@@ -131,7 +133,7 @@ def refill_sequence(fills: DataFrame) -> DataFrame:
             "overlap_days",
             F.coalesce(F.greatest(F.lit(0), F.datediff("_prev_end", "fill_date")), F.lit(0)),
         )
-        .drop("_local_n", "_prev_local_end", "_offset", "_prev_day_end", "_prev_end")
+        .drop("_local_n", "_prev_local_end", "_day_n", "_offset", "_prev_day_end", "_prev_end")
     )
 
 
