@@ -294,54 +294,64 @@ def adherence_by_drug_class(
     return covered.withColumn("pdc", F.col("days_covered") / F.lit(float(window_days)))
 
 
-def coverage_gaps(spans: DataFrame, as_of: dt.date = AS_OF, min_days: int = 1) -> DataFrame:
-    """Uncovered runs between a patient's covered spans, up to ``as_of``.
+def coverage_gaps(
+    spans: DataFrame,
+    as_of: dt.date = AS_OF,
+    min_days: int = 1,
+    keys: list[str] | tuple[str, ...] = ("patient_id",),
+) -> DataFrame:
+    """Uncovered runs between a key's covered spans, up to ``as_of``.
 
     One row per gap of at least ``min_days``: gap_start (the first uncovered
     day), gap_end (exclusive: the next span's start, or ``as_of`` for the
     open gap after the last span), days, and ``open`` for that last gap.
-    Spans starting on or after ``as_of`` are ignored.  The per-patient window
+    Spans starting on or after ``as_of`` are ignored.  The per-key window
     runs over spans, which are at most one per two calendar days.
     """
+    keys = list(keys)
     end = lit_date(as_of)
     live = spans.filter(F.col("span_start") < end)
-    ordered = Window.partitionBy("patient_id").orderBy("span_start")
+    ordered = Window.partitionBy(*keys).orderBy("span_start")
     following = F.lead("span_start").over(ordered)
     gaps = live.select(
-        "patient_id",
+        *keys,
         F.col("span_end").alias("gap_start"),
         F.coalesce(following, end).alias("gap_end"),
         following.isNull().alias("open"),
     ).filter(F.col("gap_start") < F.col("gap_end"))
     return gaps.withColumn("days", F.datediff("gap_end", "gap_start").cast("long")).filter(
         F.col("days") >= min_days
-    ).select("patient_id", "gap_start", "gap_end", "days", "open")
+    ).select(*keys, "gap_start", "gap_end", "days", "open")
 
 
 def persistence(
-    fills: DataFrame, as_of: dt.date = AS_OF, grace_days: int = 60
+    fills: DataFrame,
+    as_of: dt.date = AS_OF,
+    grace_days: int = 60,
+    keys: list[str] | tuple[str, ...] = ("patient_id",),
 ) -> DataFrame:
     """Days on therapy from the first fill until the first gap longer than ``grace_days``.
 
-    Fills dated after ``as_of`` are ignored.  A patient discontinues on the
-    first uncovered day of the first gap exceeding the grace period (an open
-    gap counts once it is longer than the grace period by ``as_of``);
-    otherwise the patient is still persistent and is censored at ``as_of``.
-    Columns: patient_id, first_fill_date, discontinued_on (null if
-    persistent), persistence_days, discontinued (0/1).
+    Fills dated after ``as_of`` are ignored.  A key (a patient, or a patient
+    and drug class) discontinues on the first uncovered day of the first gap
+    exceeding the grace period (an open gap counts once it is longer than the
+    grace period by ``as_of``); otherwise it is still persistent and is
+    censored at ``as_of``.  Columns: keys, first_fill_date, discontinued_on
+    (null if persistent), persistence_days, discontinued (0/1).
     """
+    keys = list(keys)
     end = lit_date(as_of)
     seen = fills.filter(F.col("fill_date") <= end)
-    spans = covered_spans(seen)
-    first = spans.groupBy("patient_id").agg(F.min("span_start").alias("first_fill_date"))
+    spans = covered_spans(seen, keys)
+    first = spans.groupBy(*keys).agg(F.min("span_start").alias("first_fill_date"))
     lapses = (
-        coverage_gaps(spans, as_of, grace_days + 1)
-        .groupBy("patient_id")
+        coverage_gaps(spans, as_of, grace_days + 1, keys)
+        .groupBy(*keys)
         .agg(F.min("gap_start").alias("discontinued_on"))
     )
     stop = F.coalesce(F.col("discontinued_on"), end)
-    return first.join(lapses, "patient_id", "left").select(
-        "patient_id",
+    return first.join(lapses, keys, "left").select(
+        *keys,
         "first_fill_date",
         "discontinued_on",
         F.greatest(F.datediff(stop, "first_fill_date"), F.lit(0)).cast("long").alias(
@@ -349,3 +359,13 @@ def persistence(
         ),
         F.col("discontinued_on").isNotNull().cast("int").alias("discontinued"),
     )
+
+
+def persistence_by_drug_class(
+    fills: DataFrame, as_of: dt.date = AS_OF, grace_days: int = 60
+) -> DataFrame:
+    """Persistence per patient and normalised drug class; fills without a class are left out."""
+    classed = fills.filter(F.col("class_key").isNotNull()).select(
+        "patient_id", F.col("class_key").alias("drug_class"), "fill_date", "supply_end"
+    )
+    return persistence(classed, as_of, grace_days, ["patient_id", "drug_class"])

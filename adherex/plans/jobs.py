@@ -306,6 +306,14 @@ def persistence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.persistence(_coverage_fills(spark, data_dir))
 
 
+def persistence_by_drug_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persistence per patient and drug class, censored at the as-of date."""
+    fills = valid_fills(
+        read_table(spark, data_dir, "refills"), columns=("patient_id", "drug_class", "fill_date", "days_supply")
+    )
+    return cov.persistence_by_drug_class(fills)
+
+
 def feed_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected lines per landing file."""
     return fd.file_summary(fd.parse_feed(read_table(spark, data_dir, "refill_feed")))

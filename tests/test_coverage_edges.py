@@ -85,3 +85,22 @@ def test_month_end_series_ends_with_pdc(tables):
     last = {r["patient_id"]: r["days_covered"] for r in monthly.filter("as_of = date'2023-12-31'").collect()}
     assert last == _by_patient(cov.pdc(fills), "days_covered")
     assert monthly.select("as_of").distinct().count() == 19
+
+
+def test_persistence_grace_boundaries(spark):
+    import datetime as dt
+
+    rows = (
+        refill_rows("gap60", [("01-01", 30), ("04-01", 30)])  # uncovered 01-31 .. 03-31: 60 days
+        + refill_rows("gap61", [("01-01", 30), ("04-02", 30)])  # 61 days: discontinued on 01-31
+        + refill_rows("open", [("09-01", 30)])  # uncovered from 10-01 to 12-31: 91 days, open
+        + refill_rows("recent", [("11-15", 30)])  # open gap of 16 days only: still persistent
+    )
+    got = {r.patient_id: r for r in cov.persistence(valid_fills(refills_df(spark, rows))).collect()}
+    # gap60 tolerated, but from its last supply end (05-01) to 12-31 the open gap exceeds 60 days
+    assert got["gap60"].discontinued_on == dt.date(2023, 5, 1)
+    assert got["gap61"].discontinued_on == dt.date(2023, 1, 31)
+    assert got["gap61"].persistence_days == 30
+    assert got["open"].discontinued_on == dt.date(2023, 10, 1) and got["open"].discontinued == 1
+    assert got["recent"].discontinued_on is None and got["recent"].discontinued == 0
+    assert got["recent"].persistence_days == (dt.date(2023, 12, 31) - dt.date(2023, 11, 15)).days
