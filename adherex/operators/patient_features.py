@@ -37,6 +37,7 @@ def fill_statistics(
     fd = F.col("fill_date")
     gap = F.col("refill_gap_days")
     supply = F.col("days_supply").cast("long")
+    classes = F.col("class_key") if "class_key" in sequenced.columns else F.lit(None).cast("string")
     return sequenced.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("num_fills"),
         F.avg(gap).alias("avg_refill_gap_days"),
@@ -45,11 +46,12 @@ def fill_statistics(
         F.sum(F.col("overlap_days").cast("long")).alias("overlap_days"),
         F.count(F.when(F.col("overlap_days") > 0, 1)).alias("_n_overlapping"),
         F.count_distinct("rx_id").alias("num_prescriptions"),
-        F.count_distinct("class_key").alias("num_drug_classes"),
+        F.count_distinct(classes).alias("num_drug_classes"),
         F.avg("days_supply").alias("avg_days_supply"),
         F.sum(supply).alias("_total_supply"),
         F.count(F.lit(1)).alias("_n_supply"),
         F.sum(F.when(fd.between(window_start, end), supply)).alias("_window_supply"),
+        F.sum(F.when(fd >= window_start, supply)).alias("_open_supply"),
         F.avg(F.when(fd >= recent_start, gap)).alias("recent_avg_gap_90d"),
         F.avg(F.when(fd.between(window_start, recent_start), gap)).alias("prior_avg_gap_90d"),
     )

@@ -233,9 +233,13 @@ def feature_table_warehouse(
         F.col("_gap_std").alias("refill_gap_std"),
         "max_refill_gap_days",
         "overlap_days",
+        # least() skips nulls, so a patient without supply in the window keeps a null here.
+        F.when(
+            F.col("_open_supply").isNotNull(),
+            F.least(F.lit(1.0), ratio_half_up("_open_supply", window_days, 4)),
+        ).alias("prior_mpr"),
     )
     pdc = cov.pdc_unclipped(fills, as_of, window_days).select("patient_id", "prior_pdc")
-    mpr = cov.mpr_open_ended(fills, as_of, window_days).select("patient_id", "prior_mpr")
     label = cov.adherence_label_unclipped(patients, fills, as_of, label_days, threshold).select(
         "patient_id", LABEL
     )
@@ -243,7 +247,6 @@ def feature_table_warehouse(
         patients.select("patient_id", "age", "chronic_flag")
         .join(per_patient, "patient_id", "left")
         .join(pdc, "patient_id", "left")
-        .join(mpr, "patient_id", "left")
         .join(label, "patient_id", "left")
     )
     defaults = {c: 0 for c in WAREHOUSE_COLUMNS if c not in ("patient_id", "age", "chronic_flag")}

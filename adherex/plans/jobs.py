@@ -41,8 +41,8 @@ def _coverage_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_fills(read_table(spark, data_dir, "refills"), columns=COVERAGE_COLUMNS)
 
 
-def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.fill_statistics(refill_sequence(_fills(spark, data_dir)))
+def _stats(spark: SparkSession, data_dir: str, with_class: bool = True) -> DataFrame:
+    return pf.fill_statistics(refill_sequence(_fills(spark, data_dir, with_class)))
 
 
 # Claims and validation ----------------------------------------------------
@@ -180,12 +180,12 @@ def refill_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-patient gap statistics over all history."""
-    return pf.gap_stats(_stats(spark, data_dir))
+    return pf.gap_stats(_stats(spark, data_dir, with_class=False))
 
 
 def gap_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent minus prior 90-day mean gap per patient."""
-    return pf.gap_trend(_stats(spark, data_dir))
+    return pf.gap_trend(_stats(spark, data_dir, with_class=False))
 
 
 def rx_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,12 +195,12 @@ def rx_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_refill_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each patient's fills that came early."""
-    return pf.early_refill_share(_stats(spark, data_dir))
+    return pf.early_refill_share(_stats(spark, data_dir, with_class=False))
 
 
 def gap_features_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse gap statement with the 90-day trend."""
-    return pf.gap_features_warehouse(_stats(spark, data_dir))
+    return pf.gap_features_warehouse(_stats(spark, data_dir, with_class=False))
 
 
 def rx_features_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
