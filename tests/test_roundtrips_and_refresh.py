@@ -95,6 +95,8 @@ def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
     assert got == expected
     for untouched in ("E", "F"):
         assert got[untouched] == before[untouched]
+    store.compact()
+    assert {r.patient_id: tuple(r) for r in store.current().collect()} == expected
 
 
 def test_csv_tables_read_under_declared_schemas(spark, tmp_path):
