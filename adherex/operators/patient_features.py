@@ -127,18 +127,6 @@ def rx_features_warehouse(stats: DataFrame) -> DataFrame:
     )
 
 
-def window_supply(stats: DataFrame, window_days: int = FEATURE_WINDOW_DAYS) -> DataFrame:
-    """Possession ratio columns of ``fill_statistics`` (null when no fill is in the window)."""
-    total = F.col("_window_supply")
-    return stats.select(
-        "patient_id",
-        total.alias("total_days_supply"),
-        F.when(total.isNotNull(), F.least(total / F.lit(float(window_days)), F.lit(1.0))).alias(
-            "prior_mpr"
-        ),
-    )
-
-
 def approx_gap_quantiles(sequenced: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile gap per normalised drug class.
 

@@ -10,7 +10,6 @@ and returns the result as a DataFrame.  Jobs that must also write a table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adherex.operators import coverage as cov
 from adherex.operators import patient_features as pf

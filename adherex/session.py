@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,8 +59,3 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return "/".join([shared_dir(spark), "adherex", *parts])
-
-
-def run_path(spark: SparkSession, name: str) -> str:
-    """A fresh, run-specific path below the shared folder."""
-    return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

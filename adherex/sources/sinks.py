@@ -6,10 +6,7 @@ returns the table read back, so a job's result is what was durably written.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from adherex.sources.tables import CSV_NULL, CSV_TIMESTAMP, read_csv
 
@@ -44,7 +41,3 @@ def write_json(df: DataFrame, path: str) -> DataFrame:
     """One JSON record per row, replacing earlier output; read back under ``df``'s schema."""
     df.write.mode("overwrite").json(path)
     return df.sparkSession.read.schema(df.schema).json(path).select(*df.columns)
-
-
-def schema_json(schema: T.StructType) -> str:
-    return json.dumps(schema.jsonValue())
