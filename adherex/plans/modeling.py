@@ -210,3 +210,20 @@ def risk_model_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _prepared(spark, data_dir)
     models = train_models(train, output_path(spark, "models"))
     return evaluate_models(models, test, output_path(spark, "evaluation"))
+
+
+def risk_scores_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every patient with the saved models (training them first if none are saved).
+
+    The production scoring run: current features for all patients, both
+    models' class-1 probability and predicted class, one row per model and
+    patient.
+    """
+    model_dir = output_path(spark, "models")
+    try:
+        models = load_models(model_dir)
+    except Exception:
+        train, _ = _prepared(spark, data_dir)
+        models = train_models(train, model_dir)
+    rows = qa.impute_zero(_raw_model_input(spark, data_dir), FEATURES)
+    return score_models(models, rows)
