@@ -3,8 +3,9 @@
 All per-patient statistics come from one grouped aggregate over the
 sequenced fills (``fill_statistics``); each query selects its columns and
 Catalyst prunes the aggregates it does not use.  The aggregates are
-algebraic (count, sum, mean, sample variance, max), so the facility account
-is combined map-side before the shuffle.
+algebraic (counts, sums, sums of squares, max), so the facility account is
+combined map-side before the shuffle, and the gap deviation is formed from
+exact integer moments, so it does not depend on how rows were partitioned.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ def fill_statistics(
     return sequenced.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("num_fills"),
         F.avg(gap).alias("avg_refill_gap_days"),
-        F.stddev_samp(gap).alias("_gap_std"),
+        F.sum(gap.cast("long")).alias("_gap_sum"),
+        F.sum(gap.cast("long") * gap.cast("long")).alias("_gap_sum_sq"),
         F.max(gap).alias("max_refill_gap_days"),
         F.sum(F.col("overlap_days").cast("long")).alias("overlap_days"),
         F.count(F.when(F.col("overlap_days") > 0, 1)).alias("_n_overlapping"),
@@ -57,6 +59,24 @@ def fill_statistics(
     )
 
 
+def _sample_std(n: str, total: str, total_sq: str):
+    """Sample standard deviation from exact integer moments; null for fewer than two values.
+
+    ``n * sum(x^2) - sum(x)^2`` is formed exactly in decimal arithmetic, so
+    the result is the same however the rows were partitioned, unlike a
+    streaming variance whose rounding depends on the merge order.
+    """
+    dec = "decimal(38,0)"
+    spread = F.col(n).cast(dec) * F.col(total_sq).cast(dec) - F.col(total).cast(dec) * F.col(total).cast(dec)
+    pairs = F.col(n).cast("double") * (F.col(n) - 1).cast("double")
+    return F.when(F.col(n) > 1, F.sqrt(spread.cast("double") / pairs))
+
+
+def with_gap_std(stats: DataFrame) -> DataFrame:
+    """Adds ``_gap_std`` (null for a single fill) to ``fill_statistics`` output."""
+    return stats.withColumn("_gap_std", _sample_std("num_fills", "_gap_sum", "_gap_sum_sq"))
+
+
 def _switches():
     return F.greatest(F.col("num_drug_classes") - 1, F.lit(0)).cast("long").alias("switch_count")
 
@@ -73,7 +93,7 @@ def _early_share():
 
 def gap_stats(stats: DataFrame) -> DataFrame:
     """Mean, sample deviation (0 for one fill) and max gap, total overlap, fill count."""
-    return stats.select(
+    return with_gap_std(stats).select(
         "patient_id",
         "avg_refill_gap_days",
         F.coalesce("_gap_std", F.lit(0.0)).alias("refill_gap_std"),
@@ -102,7 +122,7 @@ def early_refill_share(stats: DataFrame) -> DataFrame:
 
 def gap_features_warehouse(stats: DataFrame) -> DataFrame:
     """Warehouse gap statement: gap statistics (single-fill deviation null) and trend."""
-    return stats.select(
+    return with_gap_std(stats).select(
         "patient_id",
         "avg_refill_gap_days",
         F.col("_gap_std").alias("refill_gap_std"),

@@ -89,7 +89,7 @@ def patient_feature_parts(
     With ``label_window = (label_as_of, n)`` the covered days of the label
     window come out of the same span aggregate as ``days_covered_90d``.
     """
-    stats = pf.fill_statistics(refill_sequence(fills), as_of, window_days)
+    stats = pf.with_gap_std(pf.fill_statistics(refill_sequence(fills), as_of, window_days))
     windows = {"_pdc_days": (as_of, window_days)}
     if label_window is not None:
         windows["days_covered_90d"] = label_window
@@ -222,7 +222,7 @@ def feature_table_warehouse(
     elsewhere; age and chronic_flag keep their nulls.
     """
     fills = valid_fills(refills)
-    stats = pf.fill_statistics(refill_sequence(fills), as_of, window_days)
+    stats = pf.with_gap_std(pf.fill_statistics(refill_sequence(fills), as_of, window_days))
     per_patient = stats.select(
         "patient_id",
         "num_prescriptions",
