@@ -93,3 +93,12 @@ def test_sequence_does_not_depend_on_partitioning(fills):
     a = {r.refill_id: tuple(r) for r in refill_sequence(fills.repartition(3)).collect()}
     b = {r.refill_id: tuple(r) for r in refill_sequence(fills.repartition(17, "patient_id")).collect()}
     assert a == b
+
+
+def test_gap_statistics_are_identical_across_partitionings(fills):
+    from adherex.operators import patient_features as pf
+
+    def stats(df):
+        return {tuple(r) for r in pf.gap_stats(pf.fill_statistics(refill_sequence(df))).collect()}
+
+    assert stats(fills.repartition(2)) == stats(fills.repartition(23, "rx_id"))
