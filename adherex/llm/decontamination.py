@@ -111,39 +111,44 @@ def promising_starts(places: np.ndarray, length: int, percent: int) -> np.ndarra
     return np.unique(np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum()))
 
 
-def _matches(index, size: int, percent: int):
+def _search(found: textcodes.Words, index: list[ItemIndex], percent: int) -> Iterator[tuple[int, int, float, int, int]]:
+    """Row, item, similarity, first word and number of words of every window similar to an item."""
+    if not len(found.rows):
+        return
+    word_first = np.searchsorted(found.rows, np.arange(found.rows[-1] + 1))
+    for order in {i.order for i in index}:
+        codes = textcodes.combine(found.codes, order)
+        group = [i for i in index if i.order == order]
+        known = np.unique(np.concatenate([i.windows.ravel() for i in group]))
+        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        places = np.flatnonzero(known[at] == codes)
+        for items in group:
+            length = items.windows.shape[1]
+            starts = promising_starts(places, length, percent)
+            starts = starts[starts + length <= len(codes)]
+            starts = starts[found.rows[starts] == found.rows[starts + length + order - 2]]
+            for part in np.array_split(starts, len(starts) // 4096 + 1):
+                if not len(part):
+                    continue
+                windows = codes[part[:, None] + np.arange(length)]
+                for w, i in zip(*items.candidates(fingerprints(windows))):
+                    alike = similarity(windows[w], items.windows[i])
+                    if 100 * alike >= percent - 1e-9:
+                        row = found.rows[part[w]]
+                        yield row, items.ids[i], alike, part[w] - word_first[row], length + order - 1
+
+
+def _matches(index, percent: int):
     """The most similar window of each document for each item."""
 
-    def search(found: textcodes.Words) -> Iterator[tuple[int, int, float, int, int]]:
-        word_first = np.searchsorted(found.rows, np.arange(found.rows[-1] + 1)) if len(found.rows) else None
-        for order in {i.order for i in index.value}:
-            codes = textcodes.combine(found.codes, order)
-            group = [i for i in index.value if i.order == order]
-            known = np.unique(np.concatenate([i.windows.ravel() for i in group]))
-            at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            places = np.flatnonzero(known[at] == codes)
-            for items in group:
-                length = items.windows.shape[1]
-                starts = promising_starts(places, length, percent)
-                starts = starts[starts + length <= len(codes)]
-                starts = starts[found.rows[starts] == found.rows[starts + length + order - 2]]
-                for part in np.array_split(starts, len(starts) // 4096 + 1):
-                    if not len(part):
-                        continue
-                    windows = codes[part[:, None] + np.arange(length)]
-                    for w, i in zip(*items.candidates(fingerprints(windows))):
-                        alike = similarity(windows[w], items.windows[i])
-                        if 100 * alike >= percent - 1e-9:
-                            row = found.rows[part[w]]
-                            yield row, items.ids[i], alike, part[w] - word_first[row], length + order - 1
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = textcodes.text_buffers(batch["text"])
             doc_ids = batch["doc_id"].to_pylist()
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             for first, last in textcodes.steps(offsets):
-                for row, item, alike, word, n in search(textcodes.words(data, offsets[first : last + 1])):
+                words = textcodes.words(data, offsets[first : last + 1])
+                for row, item, alike, word, n in _search(words, index.value, percent):
                     key, found = (first + row, item), (-alike, word, n)
                     best[key] = min(best.get(key, found), found)
             rows = [(doc_ids[r], int(i), -float(s), int(w), int(n)) for (r, i), (s, w, n) in best.items()]
@@ -157,6 +162,32 @@ def _matches(index, size: int, percent: int):
     return run
 
 
+def _clean(index, percent: int):
+    """Rows without any such window."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = textcodes.text_buffers(batch["text"])
+            keep = np.ones(len(batch), bool)
+            for first, last in textcodes.steps(offsets):
+                words = textcodes.words(data, offsets[first : last + 1])
+                for row, *_ in _search(words, index.value, percent):
+                    keep[first + row] = False
+            yield batch.filter(pa.array(keep))
+
+    return run
+
+
+def item_indexes(items: DataFrame, size: int = WORDS) -> Iterator:
+    """Broadcast indexes that together hold all items, ITEMS_PER_PASS or so in each."""
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
+    passes = items.count() // ITEMS_PER_PASS + 1
+    for number in range(passes):
+        held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).toArrow()
+        if index := build_index(held["item_id"].to_numpy(), held["text"], size):
+            yield items.sparkSession.sparkContext.broadcast(index)
+
+
 def benchmark_passages(docs: DataFrame, items: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Documents that hold a passage similar to a benchmark item.
 
@@ -168,14 +199,15 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, size: int = WORDS, per
     out; an item of fewer than ``size`` words must occur word for word.
     Benchmarks of any size are searched, ITEMS_PER_PASS or so in each pass.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
-    passes = items.count() // ITEMS_PER_PASS + 1
-    found = spark.createDataFrame([], MATCHES)
-    for number in range(passes):
-        held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).toArrow()
-        if index := build_index(held["item_id"].to_numpy(), held["text"], size):
-            hits = docs.mapInArrow(_matches(spark.sparkContext.broadcast(index), size, percent), MATCHES)
-            found = hits if passes == 1 else found.unionByName(hits)
+    found = docs.sparkSession.createDataFrame([], MATCHES)
+    for index in item_indexes(items, size):
+        found = found.unionByName(docs.mapInArrow(_matches(index, percent), MATCHES))
     return found
+
+
+def without_benchmark_passages(docs: DataFrame, items: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs``, all columns kept, that hold no passage similar to a benchmark item."""
+    for index in item_indexes(items, size):
+        docs = docs.mapInArrow(_clean(index, percent), docs.schema)
+    return docs

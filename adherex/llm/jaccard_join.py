@@ -348,3 +348,13 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links")
     )
     return linked.select("doc_id", "n_shingles", "component_id", "n_links").unionByName(alone)
+
+
+def one_of_each_group(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs``, all columns kept, that stand for their group of similar documents.
+
+    The document with the smallest doc_id stays, once.  Rows without a doc_id stay.
+    """
+    chosen = similar_documents(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("chosen_id"))
+    kept = docs.join(chosen, docs["doc_id"] == chosen["chosen_id"], "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))

@@ -84,6 +84,14 @@ class Words:
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    sums: np.ndarray
+
+    def heads(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Codes and rows of the first ``size`` bytes of longer words."""
+        long = self.ends - self.starts > size
+        starts = self.starts[long]
+        down = powers(len(self.sums))[1]
+        return mix((self.sums[starts + size] - self.sums[starts]) * down[starts] + np.uint64(size)), self.rows[long]
 
 
 def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> Words:
@@ -94,7 +102,7 @@ def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> Wo
     n = len(text)
     if not n:
         none = np.empty(0, np.int64)
-        return Words(np.empty(0, np.uint64), none, none, none)
+        return Words(np.empty(0, np.uint64), none, none, none, np.zeros(1, np.uint64))
     gap = gaps[text]
     # A word starts after a gap or at a row's start, and ends before one.
     edge = np.zeros(n + 1, bool)
@@ -106,7 +114,7 @@ def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> Wo
     np.cumsum(BYTE_VALUE[text] * up[:n], out=sums[1:])
     codes = mix((sums[ends] - sums[starts]) * down[starts])
     rows = np.searchsorted(bounds, starts, "right") - 1
-    return Words(codes, rows, starts, ends)
+    return Words(codes, rows, starts, ends, sums)
 
 
 def combine(codes: np.ndarray, size: int) -> np.ndarray:
