@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adherex.llm import decontamination, importance, jaccard_join, packing, personal_data, toxicity
+from adherex.llm import decontamination, importance, jaccard_join, packing, personal_data, repeated_text, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -23,6 +23,11 @@ def quality_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.resample(table(spark, data_dir, "documents"), labels.where("quality = 1"), share)
 
 
+def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document once strings of 100 bytes that occurred before are cut out, as a digest."""
+    return repeated_text.without_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal identifiers in every document: counts, a digest of those of fixed form, and all spans."""
     found = personal_data.personal_data(table(spark, data_dir, "documents"))
