@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adherex.llm import decontamination, importance, jaccard_join, packing, personal_data, repeated_text, toxicity
+from adherex.llm import (
+    decontamination,
+    importance,
+    jaccard_join,
+    packing,
+    page_text,
+    personal_data,
+    repeated_text,
+    topk_search,
+    toxicity,
+)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -28,6 +38,11 @@ def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_text.without_repeats(table(spark, data_dir, "documents")).drop("kept")
 
 
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest others of every embedding whose id is divisible by 50."""
+    return topk_search.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal identifiers in every document: counts, a digest of those of fixed form, and all spans."""
     found = personal_data.personal_data(table(spark, data_dir, "documents"))
@@ -56,6 +71,11 @@ def benchmark_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return page_text.main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
     return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
