@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ SEED = 32
 # Strings that are sampled in one go; a place within takes 24 bits.
 TOGETHER = 1 << 22
 
-SAMPLE = "seed long, around long, sides long, doc_id long, first long, n int"
+SAMPLE = "seed long, around long, sides long, doc_id long, first long, n int, again boolean, deal long"
 RANGES = "doc_id long, first long, n int, settled boolean"
 
 
@@ -98,30 +99,41 @@ def sampled(text: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> tup
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _again(*keys: np.ndarray) -> np.ndarray:
+    """Marks the rows that equal the one before them in all keys."""
+    same = np.zeros(len(keys[0]), bool)
+    same[1:] = np.logical_and.reduce([k[1:] == k[:-1] for k in keys])
+    return same
+
+
 def _sample(length: int, seed: int):
-    """All chosen places of the documents."""
+    """All chosen places of the documents.
+
+    ``again`` marks those with an equal earlier one in the same batch, which
+    settles them.  ``deal`` spreads them evenly; the others meet by seed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = textcodes.text_buffers(batch["text"])
-            doc_ids = batch["doc_id"].to_numpy()
+            doc_ids, parts = batch["doc_id"].to_numpy(), []
             for a, b in textcodes.steps(offsets):
                 bounds = offsets[a : b + 1] - offsets[a]
                 row, gram, around, sides, first, n = sampled(data[offsets[a] : offsets[b]], bounds, length, seed)
-                columns = [pa.array(x.view(np.int64)) for x in (gram, around, sides)]
-                columns += [pa.array(doc_ids[row + a]), pa.array(first - bounds[row]), pa.array(n.astype(np.int32))]
-                yield pa.record_batch(columns, names=["seed", "around", "sides", "doc_id", "first", "n"])
+                parts.append((*(x.view(np.int64) for x in (gram, around, sides)), doc_ids[row + a], first - bounds[row], n))
+            if not parts:
+                continue
+            gram, around, sides, doc_id, first, n = (np.concatenate(x) for x in zip(*parts))
+            order = np.lexsort((first, doc_id, around, gram))
+            again = np.empty(len(order), bool)
+            again[order] = _again(gram[order], around[order])
+            deal = np.where(again, textcodes.mix((doc_id + first).view(np.uint64)).view(np.int64), gram)
+            columns = [pa.array(x) for x in (gram, around, sides, doc_id, first, n.astype(np.int32), again, deal)]
+            yield pa.record_batch(columns, names=["seed", "around", "sides", "doc_id", "first", "n", "again", "deal"])
 
     return run
 
 
-def _again(*keys: np.ndarray) -> np.ndarray:
-    """Marks the rows that equal the one before them in all keys."""
-    same = np.zeros(len(keys[0]), bool)
-    same[1:] = np.logical_and.reduce([k[1:] == k[:-1] for k in keys])
-    return same
-
-
 def _shared(seed: np.ndarray, side: np.ndarray) -> np.ndarray:
     """Marks the rows whose seed and side another row has too."""
     order = np.lexsort((side, seed))
@@ -137,7 +149,11 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not sum(map(len, held)):
         return
     table = pa.Table.from_batches(held)
-    seed, around, sides, doc_id, first, n = (table[c].to_numpy() for c in table.column_names)
+    settled = table.filter(table["again"]).select(["doc_id", "first", "n"])
+    settled = settled.append_column("settled", pa.array(np.ones(len(settled), bool)))
+    yield from settled.to_batches()
+    table = table.filter(pc.invert(table["again"]))
+    seed, around, sides, doc_id, first, n = (table[c].to_numpy() for c in table.column_names[:6])
     order = np.lexsort((first, doc_id, around, seed))
     seed, around, sides, doc_id, first, n = (x[order] for x in (seed, around, sides, doc_id, first, n))
     repeat = _again(seed, around)
@@ -239,7 +255,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.where("doc_id is not null")
-    ranges = docs.mapInArrow(_sample(length, seed), SAMPLE).repartition(n_parts, "seed").mapInArrow(_settle, RANGES)
+    ranges = docs.mapInArrow(_sample(length, seed), SAMPLE).repartition(n_parts, "deal").mapInArrow(_settle, RANGES)
     per_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "settled")).alias("ranges"))
     touched = stored(docs.join(per_doc, "doc_id"), "texts-with-repeats")
     merged = (
