@@ -228,7 +228,12 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = _found_by_context(stored(plain.mapInArrow(_read, PAGE), "identifier-mentions"))
     found = found.groupBy("d").agg(F.collect_list(F.struct("k", "found")).alias("context_spans"))
-    with_found = docs.join(found, docs["doc_id"] == found["d"], "left").select(*[docs[c] for c in docs.columns], "context_spans")
+    # Identifiers found by context hold digits, so other texts need no join and stay where they are.
+    numbered = F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False))
+    some = docs.where(numbered)
+    some = some.join(found, some["doc_id"] == found["d"], "left").select(*[some[c] for c in docs.columns], "context_spans")
+    rest = docs.where(~numbered).select("*", F.lit(None).cast(found.schema["context_spans"].dataType).alias("context_spans"))
+    with_found = some.unionByName(rest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
