@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m adherex JOB DATA_DIR [--out PATH] [--show N]
+    python -m adherex JOB DATA_DIR [--as-of DATE] [--format csv] [--out PATH] [--show N]
 
 JOB is a job name from ``adherex.plans.jobs`` or ``adherex.plans.modeling``
 without the ``_job`` suffix (``python -m adherex --list`` prints them).
@@ -10,6 +10,9 @@ The result is written as Parquet to ``--out`` or, with ``--show``, printed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
+import logging
 import sys
 
 from adherex.plans import jobs, modeling
@@ -30,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet here (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="last day of the observed period (YYYY-MM-DD)")
+    parser.add_argument("--format", choices=["parquet", "csv"], help="format of the tables in DATA_DIR")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     registry = available()
@@ -38,6 +43,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR")
+    options = {name: value for name, value in (("as_of", args.as_of), ("fmt", args.format)) if value}
+    if unknown := options.keys() - inspect.signature(registry[args.job]).parameters.keys():
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("adherex").setLevel(logging.INFO)
     from pyspark.sql import SparkSession
 
     from adherex.session import SESSION_CONF
@@ -46,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:

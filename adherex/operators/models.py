@@ -90,17 +90,15 @@ def fit_random_forest(
 RF_MEMORY_MB = 1024
 
 
-def training_input(df: DataFrame) -> DataFrame:
-    """Rows for an iterative fit, spread over at least the cluster's default parallelism.
-
-    Fits pass over their input once per iteration or tree level, so a small
-    training table written as a few files would otherwise keep most cores idle.
-    Larger inputs already have more partitions and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+# Bagging draws by partition, so the layout of the training rows is part of the
+# model: the same rows in the same number of partitions give the same forest on
+# any cluster.  Raise it for training tables of more than some hundred million rows.
+TRAINING_PARTITIONS = 64
+
+
+def training_input(df: DataFrame, partitions: int = TRAINING_PARTITIONS, key: str = "patient_id") -> DataFrame:
+    """Rows for an iterative fit in a layout that depends on ``key`` and ``partitions`` alone."""
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def _session() -> SparkSession:

@@ -73,9 +73,9 @@ def missing_value_audit(df: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select(F.explode(cells).alias("_c")).select("_c.column_name", "_c.n_missing")
 
 
-def log_rows(title: str, df: DataFrame, limit: int = 100) -> None:
-    """Write a small summary table to the job log (at most ``limit`` rows)."""
-    rows = df.take(limit)
+def log_rows(title: str, df: DataFrame) -> None:
+    """Write a summary table, which must be small, to the job log."""
+    rows = df.collect()
     log.info("%s: %s", title, ", ".join(str(r.asDict()) for r in rows))
 
 

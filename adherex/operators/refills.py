@@ -40,6 +40,8 @@ def current_versions(refills: DataFrame, columns: list[str] | None = None) -> Da
 
 
 FILL_COLUMNS = ("rx_id", "patient_id", "drug_class", "fill_date", "days_supply")
+# Keyed supplies can be any whole number; a supply end beyond this would leave the calendar.
+LONGEST_SUPPLY_DAYS = 36_500
 COVERAGE_COLUMNS = ("patient_id", "fill_date", "days_supply")
 
 
@@ -61,7 +63,7 @@ def valid_fills(
         F.col("patient_id").isNotNull()
         & F.col("fill_date").isNotNull()
         & (F.col("days_supply") > 0)
-    ).withColumn("supply_end", F.date_add("fill_date", F.col("days_supply")))
+    ).withColumn("supply_end", F.date_add("fill_date", F.least("days_supply", F.lit(LONGEST_SUPPLY_DAYS))))
     if "drug_class" in cols:
         fills = fills.withColumn("class_key", drug_class_key("drug_class"))
     return fills.drop("loaded_at")
@@ -92,48 +94,16 @@ def refill_sequence(fills: DataFrame) -> DataFrame:
     the previous fill's supply end a fill came, ``overlap_days`` how many days
     before it; both are 0 on the first fill.
 
-    The ordered scan runs in two levels so no task ever holds a whole
-    prescription: fills are first ordered within one prescription-day, and a
-    per-day summary (count and the last fill's supply end, at most one row per
-    calendar day) carries the running count and the previous supply end across
-    days.
+    A prescription has at most a few hundred fills, so one window holds it.
     """
-    local = Window.partitionBy("rx_id", "fill_date").orderBy("refill_id")
-    whole_day = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = (
-        fills.withColumn("_local_n", F.row_number().over(local) - 1)
-        .withColumn("_prev_local_end", F.lag("supply_end").over(local))
-        .withColumn("_day_n", F.count(F.lit(1)).over(whole_day))
-    )
-    # The day's last fill carries the day's summary: one row per prescription-day.
-    days = within.filter(F.col("_local_n") == F.col("_day_n") - 1).select(
-        "rx_id", "fill_date", F.col("_day_n").alias("_n"), F.col("supply_end").alias("_last_end")
-    )
-    across = Window.partitionBy("rx_id").orderBy("fill_date")
-    days = days.select(
-        "rx_id",
-        "fill_date",
-        F.coalesce(
-            F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.lag("_last_end").over(across).alias("_prev_day_end"),
-    )
-    prev_end = F.when(F.col("_local_n") == 0, F.col("_prev_day_end")).otherwise(
-        F.col("_prev_local_end")
-    )
-    seq = within.join(days, ["rx_id", "fill_date"])
+    order = Window.partitionBy("rx_id").orderBy("fill_date", "refill_id")
+    late = F.datediff("fill_date", "_prev_end")
     return (
-        seq.withColumn("_prev_end", prev_end)
-        .withColumn("fill_number", (F.col("_local_n") + F.col("_offset")).cast("int"))
-        .withColumn(
-            "refill_gap_days",
-            F.coalesce(F.greatest(F.lit(0), F.datediff("fill_date", "_prev_end")), F.lit(0)),
-        )
-        .withColumn(
-            "overlap_days",
-            F.coalesce(F.greatest(F.lit(0), F.datediff("_prev_end", "fill_date")), F.lit(0)),
-        )
-        .drop("_local_n", "_prev_local_end", "_day_n", "_offset", "_prev_day_end", "_prev_end")
+        fills.withColumn("_prev_end", F.lag("supply_end").over(order))
+        .withColumn("fill_number", (F.row_number().over(order) - 1).cast("int"))
+        .withColumn("refill_gap_days", F.coalesce(F.greatest(F.lit(0), late), F.lit(0)))
+        .withColumn("overlap_days", F.coalesce(F.greatest(F.lit(0), -late), F.lit(0)))
+        .drop("_prev_end")
     )
 
 
@@ -196,7 +166,10 @@ def orphan_refills(refills: DataFrame, prescriptions: DataFrame, patients: DataF
     rx_owner = prescriptions.select("rx_id", F.col("patient_id").alias("_rx_patient")).withColumn(
         "_rx_known", F.lit(True)
     )
-    joined = current.join(known_patients, "patient_id", "left").join(rx_owner, "rx_id", "left")
+    # Claims without a patient need no lookup and would all meet in one task.
+    nobody = current.filter(F.col("patient_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    somebody = current.filter(F.col("patient_id").isNotNull()).join(known_patients, "patient_id", "left")
+    joined = somebody.unionByName(nobody).join(rx_owner, "rx_id", "left")
     reason = (
         F.when(F.col("patient_id").isNull(), "no_patient")
         .when(F.col("_known").isNull(), "unknown_patient")

@@ -9,8 +9,11 @@ and returns the result as a DataFrame.  Jobs that must also write a table
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from adherex import AS_OF
 from adherex.operators import coverage as cov
 from adherex.operators import patient_features as pf
 from adherex.operators import quality as qa
@@ -26,7 +29,7 @@ from adherex.operators.refills import (
     valid_fills,
 )
 from adherex.plans import features as ft
-from adherex.session import output_path
+from adherex.session import run_path
 from adherex.sources import read_table
 from adherex.sources.sinks import write_csv, write_parquet
 
@@ -35,9 +38,9 @@ def _fills(spark: SparkSession, data_dir: str, with_class: bool = True) -> DataF
     return valid_fills(read_table(spark, data_dir, "refills"), with_class)
 
 
-def _coverage_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+def _coverage_fills(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Valid fills with only the columns coverage needs (patient, date, supply)."""
-    return valid_fills(read_table(spark, data_dir, "refills"), columns=COVERAGE_COLUMNS)
+    return valid_fills(read_table(spark, data_dir, "refills", fmt), columns=COVERAGE_COLUMNS)
 
 
 def _stats(spark: SparkSession, data_dir: str, with_class: bool = True) -> DataFrame:
@@ -108,35 +111,47 @@ def covered_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.covered_spans(_coverage_fills(spark, data_dir))
 
 
-def pdc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pdc_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Clipped proportion of days covered over the last 180 days."""
-    return cov.pdc(_coverage_fills(spark, data_dir))
+    return cov.pdc(_coverage_fills(spark, data_dir, fmt), as_of)
 
 
-def pdc_unclipped_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pdc_unclipped_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Warehouse PDC from fills dated in the last 180 days."""
-    return cov.pdc_unclipped(_coverage_fills(spark, data_dir))
+    return cov.pdc_unclipped(_coverage_fills(spark, data_dir, fmt), as_of)
 
 
-def mpr_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mpr_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Possession ratio of the closed 180-day window, capped at 1."""
-    return cov.mpr(_coverage_fills(spark, data_dir))
+    return cov.mpr(_coverage_fills(spark, data_dir, fmt), as_of)
 
 
-def mpr_open_ended_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mpr_open_ended_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Warehouse possession ratio with no upper date bound."""
-    return cov.mpr_open_ended(_coverage_fills(spark, data_dir))
+    return cov.mpr_open_ended(_coverage_fills(spark, data_dir, fmt), as_of)
 
 
-def adherence_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def adherence_label_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """90-day non-adherence label per patient."""
-    return cov.adherence_label(read_table(spark, data_dir, "patients"), _coverage_fills(spark, data_dir))
+    return cov.adherence_label(read_table(spark, data_dir, "patients", fmt), _coverage_fills(spark, data_dir, fmt), as_of)
 
 
-def adherence_label_unclipped_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def adherence_label_unclipped_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Warehouse 90-day label from unclipped recent supply."""
     return cov.adherence_label_unclipped(
-        read_table(spark, data_dir, "patients"), _coverage_fills(spark, data_dir)
+        read_table(spark, data_dir, "patients", fmt), _coverage_fills(spark, data_dir, fmt), as_of
     )
 
 
@@ -225,43 +240,53 @@ def approx_distinct_patients_by_class_job(spark: SparkSession, data_dir: str) ->
 # Feature tables -----------------------------------------------------------
 
 
-def _patients_refills(spark: SparkSession, data_dir: str):
-    return read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "refills")
+def _patients_refills(spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    return read_table(spark, data_dir, "patients", fmt), read_table(spark, data_dir, "refills", fmt)
 
 
-def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Build and write the features table; returns it as written."""
-    features = ft.feature_table(*_patients_refills(spark, data_dir))
-    return write_parquet(features, output_path(spark, "features"))
+    features = ft.feature_table(*_patients_refills(spark, data_dir, fmt), as_of=as_of)
+    return write_parquet(features, run_path(spark, "features"))
 
 
-def feature_table_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_warehouse_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Build and write the warehouse features table."""
-    features = ft.feature_table_warehouse(*_patients_refills(spark, data_dir))
-    return write_parquet(features, output_path(spark, "features_warehouse"))
+    features = ft.feature_table_warehouse(*_patients_refills(spark, data_dir, fmt), as_of=as_of)
+    return write_parquet(features, run_path(spark, "features_warehouse"))
 
 
-def feature_table_holdout_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_holdout_window_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Build and write the features table whose features end before the label window."""
-    features = ft.feature_table_holdout(*_patients_refills(spark, data_dir))
-    return write_parquet(features, output_path(spark, "features_holdout"))
+    features = ft.feature_table_holdout(*_patients_refills(spark, data_dir, fmt), label_as_of=as_of)
+    return write_parquet(features, run_path(spark, "features_holdout"))
 
 
-def features_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_csv_export_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """Export the feature table as headered CSV and read it back."""
-    features = ft.feature_table(*_patients_refills(spark, data_dir))
-    return write_csv(features, output_path(spark, "exports", "features_csv"))
+    features = ft.feature_table(*_patients_refills(spark, data_dir, fmt), as_of=as_of)
+    return write_csv(features, run_path(spark, "exports", "features_csv"))
 
 
-def model_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_input_job(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
+) -> DataFrame:
     """The model's input columns per patient."""
-    return ft.model_input(ft.feature_table(*_patients_refills(spark, data_dir)))
+    return ft.model_input(ft.feature_table(*_patients_refills(spark, data_dir, fmt), as_of=as_of))
 
 
 def missing_value_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per model feature before zero-filling; logged and returned."""
     unfilled = ft.feature_table_unfilled(*_patients_refills(spark, data_dir))
-    audit = qa.missing_value_audit(unfilled, ft.MODEL_FEATURES)
+    audit = write_parquet(qa.missing_value_audit(unfilled, ft.MODEL_FEATURES), run_path(spark, "missing_values"))
     qa.log_rows("missing values per feature", audit)
     return audit
 
@@ -277,7 +302,7 @@ def refill_feed_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refill_feed_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rejected feed lines to the quarantine table and return them."""
     rejected = fd.quarantine(fd.parse_feed(read_table(spark, data_dir, "refill_feed")))
-    return write_parquet(rejected, output_path(spark, "quarantine"))
+    return write_parquet(rejected, run_path(spark, "quarantine"))
 
 
 def refill_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +313,7 @@ def refill_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         read_table(spark, data_dir, "refills"),
         read_table(spark, data_dir, "refill_feed"),
-        output_path(spark, "ingest"),
+        run_path(spark, "ingest"),
     )
 
 

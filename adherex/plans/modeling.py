@@ -21,7 +21,7 @@ from adherex.operators import quality as qa
 from adherex.operators.coverage import adherence_label
 from adherex.operators.refills import COVERAGE_COLUMNS, valid_fills
 from adherex.plans import features as ft
-from adherex.session import output_path
+from adherex.session import run_path
 from adherex.sources import read_table
 from adherex.sources.sinks import write_json, write_parquet
 
@@ -62,13 +62,15 @@ def prepare_model_data(raw_model_input: DataFrame, out_dir: str) -> DataFrame:
 
 def prepare_model_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input split 80/20 by label and written as train and test tables."""
-    return prepare_model_data(_raw_model_input(spark, data_dir), output_path(spark, "model_data"))
+    return prepare_model_data(_raw_model_input(spark, data_dir), run_path(spark, "model_data"))
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = read_table(spark, data_dir, "patients")
     fills = valid_fills(read_table(spark, data_dir, "refills"), columns=COVERAGE_COLUMNS)
-    return adherence_label(patients, fills).select("patient_id", LABEL)
+    labels = adherence_label(patients, fills).select("patient_id", LABEL)
+    # Splitting counts the labels and then ranks them; they are computed once.
+    return write_parquet(labels, run_path(spark, "labels"))
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +90,9 @@ def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_all_rows_lr(spark: SparkSession, data_dir: str) -> PipelineModel:
-    rows = write_parquet(_model_input(spark, data_dir), output_path(spark, "model_data", "all_rows"))
+    rows = write_parquet(_model_input(spark, data_dir), run_path(spark, "model_data", "all_rows"))
     model = md.fit_logistic_regression(rows, FEATURES, LABEL)
-    model.write().overwrite().save(output_path(spark, "models", "logistic_regression_all_rows"))
+    model.write().overwrite().save(run_path(spark, "models", "logistic_regression_all_rows"))
     return model
 
 
@@ -107,7 +109,7 @@ def coefficient_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    out = output_path(spark, "model_data")
+    out = run_path(spark, "model_data")
     prepare_model_data(_raw_model_input(spark, data_dir), out)
     return spark.read.parquet(f"{out}/train"), spark.read.parquet(f"{out}/test")
 
@@ -152,7 +154,7 @@ def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the weighted forest on the training table; one row per fitted tree."""
     train, _ = _prepared(spark, data_dir)
     model = md.fit_random_forest(train, FEATURES, LABEL)
-    model.write().overwrite().save(output_path(spark, "models", "random_forest"))
+    model.write().overwrite().save(run_path(spark, "models", "random_forest"))
     return md.forest_trees(model)
 
 
@@ -165,7 +167,7 @@ def importance_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_risk_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train job: fit and save both models; one row per saved model."""
     train, _ = _prepared(spark, data_dir)
-    model_dir = output_path(spark, "models")
+    model_dir = run_path(spark, "models")
     train_models(train, model_dir)
     n = train.count()
     rows = [(name, f"{model_dir}/{name}", n) for name in MODEL_NAMES]
@@ -175,14 +177,14 @@ def train_risk_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' class-1 probability and predicted class for the test patients."""
     train, test = _prepared(spark, data_dir)
-    models = train_models(train, output_path(spark, "models"))
+    models = train_models(train, run_path(spark, "models"))
     return score_models(models, test)
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save both models, reload them, and compare test scores before and after."""
     train, test = _prepared(spark, data_dir)
-    model_dir = output_path(spark, "models")
+    model_dir = run_path(spark, "models")
     before = score_models(train_models(train, model_dir), test)
     after = score_models(load_models(model_dir), test).select(
         "model", "patient_id", F.col("score").alias("reloaded_score")
@@ -193,37 +195,28 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_risk_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluation job: load the saved models and evaluate them on the test table."""
-    out = output_path(spark, "model_data")
-    model_dir = output_path(spark, "models")
-    try:
-        models = load_models(model_dir)
-        test = spark.read.parquet(f"{out}/test")
-    except Exception:
-        train, test = _prepared(spark, data_dir)
-        models = train_models(train, model_dir)
-    return evaluate_models(models, test, output_path(spark, "evaluation"))
+    """Evaluation job: models fitted on the data's train table are loaded and evaluated on its test table."""
+    train, test = _prepared(spark, data_dir)
+    model_dir = run_path(spark, "models")
+    train_models(train, model_dir)
+    return evaluate_models(load_models(model_dir), test, run_path(spark, "evaluation"))
 
 
 def risk_model_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, split, both fits, scoring and the metrics summary in one run."""
     train, test = _prepared(spark, data_dir)
-    models = train_models(train, output_path(spark, "models"))
-    return evaluate_models(models, test, output_path(spark, "evaluation"))
+    models = train_models(train, run_path(spark, "models"))
+    return evaluate_models(models, test, run_path(spark, "evaluation"))
 
 
-def risk_scores_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every patient with the saved models (training them first if none are saved).
+def risk_scores_current_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every patient on current features: one row per model and patient.
 
-    The production scoring run: current features for all patients, both
-    models' class-1 probability and predicted class, one row per model and
-    patient.
+    ``model_dir`` names models that a train job saved; without it, models are
+    fitted on the same data first.
     """
-    model_dir = output_path(spark, "models")
-    try:
-        models = load_models(model_dir)
-    except Exception:
-        train, _ = _prepared(spark, data_dir)
-        models = train_models(train, model_dir)
+    if model_dir is None:
+        model_dir = run_path(spark, "models")
+        train_models(_prepared(spark, data_dir)[0], model_dir)
     rows = qa.impute_zero(_raw_model_input(spark, data_dir), FEATURES)
-    return score_models(models, rows)
+    return score_models(load_models(model_dir), rows)

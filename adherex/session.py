@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
         if current.isDefined():
             configured = current.get()
     if configured:
-        return configured.rstrip("/").removeprefix("file:")
+        return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     folder = tempfile.mkdtemp(prefix="adherex-")
@@ -59,3 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return "/".join([shared_dir(spark), "adherex", *parts])
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh path below the shared folder, so no run replaces the results of another."""
+    return output_path(spark, *parts, uuid.uuid4().hex)

@@ -91,13 +91,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     """Read a headered CSV file or folder under a declared schema (no inference).
 
-    Malformed values become null rather than failing the job, as the text
-    columns of dispensing extracts often carry stray values; the feed's own
-    validation rules apply to the raw text instead.
+    A malformed value fails the read and is named in the error, instead of
+    becoming a null.  Quoted values may hold line breaks, so a file is read by
+    one task: deliver large extracts as many files.
     """
     reader = (
         spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIMESTAMP)
