@@ -21,6 +21,8 @@ from adherex.llm.storage import stored
 
 # A path is content when its fused ratio is this share of the corpus's mean over text.
 THRESHOLD = 0.1
+# Paths that are judged on their own; rarer ones are judged by their last two tags.
+LISTED = 50_000
 
 # Elements that start and end a block of text.
 BLOCK_TAGS = set(
@@ -116,31 +118,47 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     return parser.found
 
 
-PARSED = "page_id long, url string, html_key string, blocks array<struct<path: string, text: string, marks: int>>"
+def kind(path: str) -> str:
+    """The last two tags of a path, without names."""
+    return ">".join(step.split(".")[0] for step in path.split(">")[-2:])
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("path", pa.string()), ("text", pa.string()), ("marks", pa.int32())])
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks, characters and punctuation marks on each path."""
+    totals: dict[str, list[int]] = {}
+
+    def rows() -> pa.RecordBatch:
+        counts = zip(*totals.values()) if totals else [[], [], []]
+        columns = [pa.array(totals, pa.string()), pa.array(map(kind, totals), pa.string())]
+        return pa.record_batch([*columns, *(pa.array(c, pa.int64()) for c in counts)], names=["path", "kind", "n", "chars", "marks"])
+
     for batch in batches:
-        blocks = [
-            [{"path": path, "text": text, "marks": len(PUNCTUATION.findall(text))} for path, text in text_blocks(html or "")]
-            for html in batch["html"].to_pylist()
-        ]
-        columns = [batch[c] for c in ("page_id", "url", "html_key")] + [pa.array(blocks, pa.list_(block))]
-        yield pa.record_batch(columns, names=["page_id", "url", "html_key", "blocks"])
-
-
-def content_paths(blocks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Paths of main text, from one row per block with ``path``, ``text`` and ``marks``."""
-    paths = blocks.groupBy("path").agg(
-        F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"), F.sum("marks").alias("marks")
-    )
-    paths = stored(paths.withColumn("parent", F.regexp_replace("path", ">?[^>]*$", "")), "tag-paths")
-    near = paths.groupBy("parent").agg(*[F.sum(c).alias(f"near_{c}") for c in ("n", "chars", "marks")])
+        for html in batch["html"].to_pylist():
+            for path, text in text_blocks(html or ""):
+                held = totals.setdefault(path, [0, 0, 0])
+                held[0] += 1
+                held[1] += len(text)
+                held[2] += len(PUNCTUATION.findall(text))
+        if len(totals) > LISTED:
+            yield rows()
+            totals.clear()
+    yield rows()
+
+
+def content_paths(pages: DataFrame, threshold: float = THRESHOLD) -> dict[str, bool]:
+    """Whether the LISTED most common paths hold main text, and whether each kind of path does."""
+    sums = lambda prefix="": [F.sum(c).alias(prefix + c) for c in ("n", "chars", "marks")]
+    paths = pages.select("html").mapInArrow(_count_paths, "path string, kind string, n long, chars long, marks long")
+    paths = stored(paths.groupBy("path", "kind").agg(*sums()), "tag-paths")
+    paths = paths.withColumn("parent", F.regexp_replace("path", ">?[^>]*$", ""))
+    near = paths.groupBy("parent").agg(*sums("near_"))
     mean = lambda c: (F.col(c) / F.col("n") + F.col(f"near_{c}") / F.col("near_n")) / 2
     fused = paths.join(near, "parent").withColumn("ratio", F.sqrt(mean("chars") * (1 + mean("marks"))))
-    level = fused.agg(F.sum(F.col("ratio") * F.col("chars")) / F.sum("chars")).first()[0] or 0.0
-    return fused.where(F.col("ratio") >= threshold * level).select("path")
+    by_text = lambda: F.sum(F.col("ratio") * F.col("chars")) / F.sum("chars")
+    level = threshold * (fused.agg(by_text()).first()[0] or 0.0)
+    listed = fused.orderBy(F.desc("n"), "path").limit(LISTED).select("path", "ratio").collect()
+    kinds = fused.groupBy("kind").agg(by_text().alias("ratio")).collect()
+    return {r["kind"]: r["ratio"] >= level for r in kinds} | {r["path"]: r["ratio"] >= level for r in listed}
 
 
 def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -152,13 +170,15 @@ def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     empty or broken pages without content.  Repeated rows each get their text.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    keyed = pages.withColumn("html_key", F.sha2(F.coalesce("html", F.lit("")), 256))
-    parsed = stored(keyed.mapInArrow(_parse, PARSED), "page-blocks")
-    blocks = parsed.select("html_key", F.posexplode("blocks").alias("place", "block")).select("html_key", "place", "block.*")
-    kept = blocks.join(content_paths(blocks, threshold), "path")
-    texts = kept.groupBy("html_key").agg(F.array_sort(F.collect_set(F.struct("place", "text"))).alias("kept"))
-    return (
-        parsed.select("page_id", "url", "html_key")
-        .join(texts, "html_key", "left")
-        .select("page_id", "url", F.coalesce(F.concat_ws("\n", "kept.text"), F.lit("")).alias("text"))
-    )
+    content = pages.sparkSession.sparkContext.broadcast(content_paths(pages, threshold))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = content.value
+        for batch in batches:
+            texts = [
+                "\n".join(text for path, text in text_blocks(html or "") if known.get(path, known.get(kind(path), False)))
+                for html in batch["html"].to_pylist()
+            ]
+            yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
+    return pages.mapInArrow(run, "page_id long, url string, text string")
