@@ -65,7 +65,9 @@ def fixed_forms(text: str) -> list[tuple[int, int, str]]:
     found = [(first, last, "email") for first, last in emails(text)]
     if DIGIT.search(text):
         for match in IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            # Zeros in front may be many, and Python reads only so many digits.
+            parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+            if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                 found.append((*match.span(), "ip"))
         for match in CARD.finditer(text):
             digits = re.sub("[ -]", "", match[0]) if match.end() - match.start() < 40 else ""

@@ -61,3 +61,8 @@ def test_contexts_learned_from_seeds_find_other_forms(spark):
 
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_address_part_with_very_many_zeros():
+    text = "0" * 5000 + "1.2.3.4 and 1.2.3." + "0" * 5000 + "256"
+    assert fixed_forms(text) == [(0, 5007, "ip")]
