@@ -278,8 +278,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, common, size: int, percent: i
     members = grouped.join(parts, "block")
     needed = visits.select("set_id").union(members.select("set_id")).distinct()
     texts = needed.join(sets, "set_id").join(docs, "doc_id").select("text", "n", "copies")
-    full = stored(texts.mapInArrow(_full_sets(size), "set_id long, n long, copies long, codes binary"), "full-sets")
-    full = full.dropDuplicates(["set_id"])
+    full = texts.mapInArrow(_full_sets(size), "set_id long, n long, copies long, codes binary").dropDuplicates(["set_id"])
     task = F.xxhash64("block", "part").alias("task")
     calls = visits.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
     calls = calls.select("set_id", task, F.lit(True).alias("visits"), "home")
