@@ -21,8 +21,7 @@ from adherex.llm.storage import stored
 
 # A path is content when its fused ratio is this share of the corpus's mean over text.
 THRESHOLD = 0.1
-# Paths that are judged on their own; rarer ones are judged by their last two tags.
-LISTED = 50_000
+PAGE_PATHS = "page string, paths array<struct<path: string, n: long, chars: long, marks: long>>"
 
 # Elements that start and end a block of text.
 BLOCK_TAGS = set(
@@ -118,47 +117,35 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     return parser.found
 
 
-def kind(path: str) -> str:
-    """The last two tags of a path, without names."""
-    return ">".join(step.split(".")[0] for step in path.split(">")[-2:])
-
-
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks, characters and punctuation marks on each path."""
-    totals: dict[str, list[int]] = {}
-
-    def rows() -> pa.RecordBatch:
-        counts = zip(*totals.values()) if totals else [[], [], []]
-        columns = [pa.array(totals, pa.string()), pa.array(map(kind, totals), pa.string())]
-        return pa.record_batch([*columns, *(pa.array(c, pa.int64()) for c in counts)], names=["path", "kind", "n", "chars", "marks"])
-
+def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks, characters and punctuation marks on each path of every page, by first place."""
+    path = pa.struct([("path", pa.string()), ("n", pa.int64()), ("chars", pa.int64()), ("marks", pa.int64())])
     for batch in batches:
+        pages = []
         for html in batch["html"].to_pylist():
-            for path, text in text_blocks(html or ""):
-                held = totals.setdefault(path, [0, 0, 0])
+            totals: dict[str, list[int]] = {}
+            for name, text in text_blocks(html or ""):
+                held = totals.setdefault(name, [0, 0, 0])
                 held[0] += 1
                 held[1] += len(text)
                 held[2] += len(PUNCTUATION.findall(text))
-        if len(totals) > LISTED:
-            yield rows()
-            totals.clear()
-    yield rows()
+            pages.append([{"path": name, "n": n, "chars": chars, "marks": marks} for name, (n, chars, marks) in totals.items()])
+        yield pa.record_batch([batch["page"], pa.array(pages, pa.list_(path))], names=["page", "paths"])
+
 
+def content_paths(paths: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Every ``path`` that holds main text, judged by its own ratio.
 
-def content_paths(pages: DataFrame, threshold: float = THRESHOLD) -> dict[str, bool]:
-    """Whether the LISTED most common paths hold main text, and whether each kind of path does."""
+    ``paths`` has the blocks ``n``, characters ``chars`` and punctuation ``marks`` on each path of each page.
+    """
     sums = lambda prefix="": [F.sum(c).alias(prefix + c) for c in ("n", "chars", "marks")]
-    paths = pages.select("html").mapInArrow(_count_paths, "path string, kind string, n long, chars long, marks long")
-    paths = stored(paths.groupBy("path", "kind").agg(*sums()), "tag-paths")
+    paths = stored(paths.groupBy("path").agg(*sums()), "tag-paths")
     paths = paths.withColumn("parent", F.regexp_replace("path", ">?[^>]*$", ""))
     near = paths.groupBy("parent").agg(*sums("near_"))
     mean = lambda c: (F.col(c) / F.col("n") + F.col(f"near_{c}") / F.col("near_n")) / 2
     fused = paths.join(near, "parent").withColumn("ratio", F.sqrt(mean("chars") * (1 + mean("marks"))))
-    by_text = lambda: F.sum(F.col("ratio") * F.col("chars")) / F.sum("chars")
-    level = threshold * (fused.agg(by_text()).first()[0] or 0.0)
-    listed = fused.orderBy(F.desc("n"), "path").limit(LISTED).select("path", "ratio").collect()
-    kinds = fused.groupBy("kind").agg(by_text().alias("ratio")).collect()
-    return {r["kind"]: r["ratio"] >= level for r in kinds} | {r["path"]: r["ratio"] >= level for r in listed}
+    average = fused.agg(F.sum(F.col("ratio") * F.col("chars")) / F.sum("chars")).first()[0] or 0.0
+    return fused.where(F.col("ratio") >= threshold * average).select("path")
 
 
 def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -170,15 +157,22 @@ def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     empty or broken pages without content.  Repeated rows each get their text.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    content = pages.sparkSession.sparkContext.broadcast(content_paths(pages, threshold))
+    pages = pages.withColumn("page", F.md5(F.concat_ws(" ", "page_id", "html")))
+    read = stored(pages.select("page", "html").mapInArrow(_read_paths, PAGE_PATHS), "page-paths")
+    paths = read.select("page", F.posexplode("paths").alias("place", "p")).select("page", "place", "p.*")
+    # Paths that most pages have make skewed partitions, which Spark splits in this join.
+    content = paths.select("page", "place", "path").join(content_paths(paths, threshold), "path")
+    content = content.groupBy("page").agg(F.collect_set("place").alias("content"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = content.value
         for batch in batches:
-            texts = [
-                "\n".join(text for path, text in text_blocks(html or "") if known.get(path, known.get(kind(path), False)))
-                for html in batch["html"].to_pylist()
-            ]
+            texts = []
+            for html, content in zip(batch["html"], batch["content"].to_pylist()):
+                blocks = text_blocks(html.as_py()) if content else []
+                paths = list(dict.fromkeys(path for path, _ in blocks))
+                known = {paths[place] for place in content or []}
+                texts.append("\n".join(text for path, text in blocks if path in known))
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return pages.mapInArrow(run, "page_id long, url string, text string")
+    judged = pages.join(content.hint("shuffle_hash"), "page", "left").select("page_id", "url", "html", "content")
+    return judged.mapInArrow(run, "page_id long, url string, text string")

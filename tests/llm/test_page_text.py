@@ -25,6 +25,14 @@ def test_article_of_every_page(spark):
     assert texts == {1: TEXT, 2: f"{LONG}\n{LONG} again.", 3: "", 4: "", 5: "", 6: ""}
 
 
+def test_rare_path_among_very_many_is_judged_by_its_own_ratio(spark):
+    letters = str.maketrans("0123456789", "qrstuvwxyz")
+    short = "".join(f"<section class={str(i).translate(letters)}><p>x</section>" for i in range(50_001))
+    rows = [(1, "u", short * 2), (2, "u", f"<article>{f'<p>{LONG}' * 5000}</article>"), (3, "u", f"<section class=story><p>{LONG}</section>")]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got if r.page_id != 2} == {1: "", 3: LONG}
+
+
 def test_very_deep_and_unclosed_markup():
     assert text_blocks("<div>" * 3000 + "deep" + "</p>" * 100)[0][1] == "deep"
 
