@@ -21,6 +21,8 @@ from adherex.llm.storage import stored
 
 # A path is content when its fused ratio is this share of the corpus's mean over text.
 THRESHOLD = 0.1
+# At this share it holds an article's paragraphs, even if an element's name tells otherwise.
+RICH = 0.5
 PAGE_PATHS = "page string, paths array<struct<path: string, n: long, chars: long, marks: long>>"
 
 # Elements that start and end a block of text.
@@ -34,7 +36,7 @@ SKIPPED_TAGS = set(
     "aside audio button canvas dialog footer form head iframe nav noscript object script select style svg template "
     "textarea title video".split()
 )
-# Words in a class, id or role that tell the same.
+# Words in a class, id or role that tell the same, unless the element holds the page's article.
 SKIPPED_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
@@ -44,23 +46,51 @@ SKIPPED_NAMES = set(
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 WHITE = re.compile(r"\s+")
 NAME = re.compile(r"[a-z]+")
+# Names such as has-sidebar or no-comments tell what is in an element or missing, not what it is.
+HOLDS = re.compile(r"(?<!\S)(?:has|hide|no|with|without)[-_]\S+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 
 
+class Element:
+    """An element: its tag, its step in paths, and whether its tag or its name tells that it holds no article."""
+
+    __slots__ = ("parent", "tag", "step", "skipped", "aside")
+
+    def __init__(self, parent: Element | None, tag: str, step: str, skipped: bool, aside: bool):
+        self.parent, self.tag, self.step, self.skipped, self.aside = parent, tag, step, skipped, aside
+
+    def in_aside_line(self) -> bool:
+        """Whether an inline element here is no part of the text around it."""
+        element = self
+        while element and element.tag not in BLOCK_TAGS:
+            if element.aside:
+                return True
+            element = element.parent
+        return False
+
+    def path(self) -> str:
+        """Steps from the root, with ``!`` before those named as no article; other inline elements do not count."""
+        steps, element = [], self
+        while element:
+            if element.aside or element.tag in BLOCK_TAGS:
+                steps.append("!" * element.aside + element.step)
+            element = element.parent
+        return ">".join(reversed(steps))
+
+
 class Blocks(HTMLParser):
     """Collects a page's text blocks with the paths they lie on."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.parts: list[str] = []
-        self.path = ""
-        self.found: list[tuple[str, str]] = []
+        self.open: list[Element] = []
+        self.parts: list[tuple[Element | None, str]] = []
+        self.found: list[list[tuple[Element | None, str]]] = []
+        self.articles: set[str] = set()
 
     def end_block(self) -> None:
-        text = WHITE.sub(" ", "".join(self.parts)).strip()
-        if text:
-            self.found.append((self.path, text))
+        if self.parts:
+            self.found.append(self.parts)
         self.parts = []
 
     def pop_to(self, depth: int) -> None:
@@ -71,50 +101,63 @@ class Blocks(HTMLParser):
             self.end_block()
             closes = CLOSED_BY.get(tag, set()) | {"p"}
             for depth in range(len(self.open) - 1, -1, -1):
-                name = self.open[depth][0]
+                name = self.open[depth].tag
                 if name in closes:
                     self.pop_to(depth)
                     break
                 if name in BLOCK_TAGS and not (tag in ("td", "th", "tr") and name in ("td", "th")):
                     break
         elif tag == "br":
-            self.parts.append(" ")
+            self.handle_data(" ")
         if tag in EMPTY_TAGS:
             return
         told = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         names = NAME.findall(told)
-        inside_article = any(name in ("article", "main") for name, _, _ in self.open)
-        skipped = tag in SKIPPED_TAGS or (tag == "header" and not inside_article)
-        skipped |= tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names)
-        skipped |= bool(self.open) and self.open[-1][2]
-        self.open.append((tag, ".".join([tag, *names[:3]]), skipped))
+        inside_article = any(e.tag in ("article", "main") for e in self.open)
+        skipped = tag in SKIPPED_TAGS or (tag == "header" and not inside_article) or (bool(self.open) and self.open[-1].skipped)
+        aside = not SKIPPED_NAMES.isdisjoint(NAME.findall(HOLDS.sub("", told)))
+        if tag in ("article", "main") and not (skipped or aside or tag in self.articles):
+            # What holds the page's article is no menu, whatever its name.
+            self.articles.add(tag)
+            for element in self.open:
+                element.aside = False
+        aside &= tag not in ("html", "body", "article", "main")
+        self.open.append(Element(self.open[-1] if self.open else None, tag, ".".join([tag, *names[:3]]), skipped, aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 self.pop_to(depth)
                 return
-            if tag not in BLOCK_TAGS and self.open[depth][0] in BLOCK_TAGS:
+            if tag not in BLOCK_TAGS and self.open[depth].tag in BLOCK_TAGS:
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][2]:
-            return
-        if not self.parts:
-            # Inline elements do not count for the path.
-            self.path = ">".join(step for tag, step, _ in self.open if tag in BLOCK_TAGS)
-        self.parts.append(data)
+        element = self.open[-1] if self.open else None
+        if not (element and element.skipped):
+            self.parts.append((element, data))
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
-    """Path and text of each block outside of elements that never hold an article."""
+    """Path and text of each block outside of elements whose tag never holds an article."""
     parser = Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.found
+    blocks = []
+    for parts in parser.found:
+        parts = [(element, data) for element, data in parts if not (element and element.in_aside_line())]
+        text = WHITE.sub(" ", "".join(data for _, data in parts)).strip()
+        if text:
+            blocks.append((parts[0][0].path() if parts[0][0] else "", text))
+    return blocks
+
+
+def asides(path: str) -> int:
+    """How many elements on a path are named as no article."""
+    return f">{path}".count(">!")
 
 
 def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +177,7 @@ def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def content_paths(paths: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every ``path`` that holds main text, judged by its own ratio.
+    """Every ``path`` that holds main text, judged by its own ratio, and whether it is ``rich`` in it.
 
     ``paths`` has the blocks ``n``, characters ``chars`` and punctuation ``marks`` on each path of each page.
     """
@@ -144,8 +187,11 @@ def content_paths(paths: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     near = paths.groupBy("parent").agg(*sums("near_"))
     mean = lambda c: (F.col(c) / F.col("n") + F.col(f"near_{c}") / F.col("near_n")) / 2
     fused = paths.join(near, "parent").withColumn("ratio", F.sqrt(mean("chars") * (1 + mean("marks"))))
-    average = fused.agg(F.sum(F.col("ratio") * F.col("chars")) / F.sum("chars")).first()[0] or 0.0
-    return fused.where(F.col("ratio") >= threshold * average).select("path")
+    aside = F.col("path").rlike("(^|>)!")
+    by_text = F.sum(F.col("ratio") * F.col("chars")) / F.sum("chars")
+    average = fused.where(~aside).agg(by_text).first()[0] or fused.agg(by_text).first()[0] or 0.0
+    rich = F.col("ratio") >= RICH * average
+    return fused.where(rich | ~aside & (F.col("ratio") >= threshold * average)).select("path", rich.alias("rich"))
 
 
 def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -162,7 +208,7 @@ def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     paths = read.select("page", F.posexplode("paths").alias("place", "p")).select("page", "place", "p.*")
     # Paths that most pages have make skewed partitions, which Spark splits in this join.
     content = paths.select("page", "place", "path").join(content_paths(paths, threshold), "path")
-    content = content.groupBy("page").agg(F.collect_set("place").alias("content"))
+    content = content.groupBy("page").agg(F.collect_set(F.struct("place", "rich")).alias("content"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +216,10 @@ def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             for html, content in zip(batch["html"], batch["content"].to_pylist()):
                 blocks = text_blocks(html.as_py()) if content else []
                 paths = list(dict.fromkeys(path for path, _ in blocks))
-                known = {paths[place] for place in content or []}
-                texts.append("\n".join(text for path, text in blocks if path in known))
+                known = {paths[c["place"]]: c["rich"] for c in content or []}
+                # Elements named as no article count only where the page has no paragraphs outside of them.
+                depth = min((asides(path) for path, rich in known.items() if rich), default=0)
+                texts.append("\n".join(text for path, text in blocks if path in known and asides(path) <= depth))
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     judged = pages.join(content.hint("shuffle_hash"), "page", "left").select("page_id", "url", "html", "content")

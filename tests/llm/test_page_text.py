@@ -33,6 +33,20 @@ def test_rare_path_among_very_many_is_judged_by_its_own_ratio(spark):
     assert {r.page_id: r.text for r in got if r.page_id != 2} == {1: "", 3: LONG}
 
 
+def test_element_named_like_a_menu_can_hold_the_article(spark):
+    comments = f"<div class=comments><p>{LONG} No!</div>"
+    pages = [
+        f"<div class='layout has-sidebar'><article><p>{LONG}</article><div class=sidebar><p>{LONG}</div></div>",
+        f"<div class='page sidebar'><h1>The title of this page</h1><article><p>{LONG}</article>{comments}</div>",
+        f"<div class='post no-comments'><p>{LONG}</div>{comments}",
+        f"<div class='post social'><p>{LONG}{comments}</div>",
+        f"<article><p>{LONG} <a class=share>Share</a></article><section id=comments><article class=comment><p>{LONG}</article></section>",
+        "<div class=cookies>We use cookies.</div>",
+    ]
+    df = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(df).collect()} == {0: LONG, 1: f"The title of this page\n{LONG}", 2: LONG, 3: LONG, 4: LONG, 5: ""}
+
+
 def test_very_deep_and_unclosed_markup():
     assert text_blocks("<div>" * 3000 + "deep" + "</p>" * 100)[0][1] == "deep"
 
