@@ -4,11 +4,13 @@ Each block of text lies at the end of a path of tags from the page's root.
 Over all pages, content paths hold long blocks with much punctuation, while
 menus and notices hold short ones.  A path's ratio is smoothed with that of its
 neighbours under the same parent, fused with their punctuation, and compared
-with a threshold.  Blocks on the paths that pass are the page's text.
+with a threshold.  Blocks on the paths that pass are the page's text, and so are
+short ones, such as list items, below an element that holds paragraphs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -176,8 +178,32 @@ def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["page"], pa.array(pages, pa.list_(path))], names=["page", "paths"])
 
 
+def _elements_above(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the elements above each path, and those whose text the path's blocks are: its parent and all articles.
+
+    The root, ``html`` and ``body`` are left out, as they hold menus too; so is what lies above an element named as no article.
+    """
+    for batch in batches:
+        above, within = [], []
+        for path in batch["path"].to_pylist():
+            key, elements, articles = hashlib.blake2b(digest_size=16), [], []
+            for step in path.split(">")[:-1]:
+                key.update(f"{step}>".encode())
+                tag = step.split(".")[0]
+                if tag.startswith("!"):
+                    elements, articles = [], []
+                if tag not in ("html", "body"):
+                    elements.append(key.hexdigest())
+                    if tag == "article":
+                        articles.append(elements[-1])
+            above.append(elements)
+            within.append(list({*articles, *elements[-1:]}))
+        lists = [pa.array(column, pa.list_(pa.string())) for column in (above, within)]
+        yield pa.record_batch([*batch.columns, *lists], names=[*batch.schema.names, "above", "within"])
+
+
 def content_paths(paths: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every ``path`` that holds main text, judged by its own ratio, and whether it is ``rich`` in it.
+    """Every ``path`` that holds main text, by its own ratio or an element above it, and whether it is ``rich`` in it.
 
     ``paths`` has the blocks ``n``, characters ``chars`` and punctuation ``marks`` on each path of each page.
     """
@@ -186,12 +212,17 @@ def content_paths(paths: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     paths = paths.withColumn("parent", F.regexp_replace("path", ">?[^>]*$", ""))
     near = paths.groupBy("parent").agg(*sums("near_"))
     mean = lambda c: (F.col(c) / F.col("n") + F.col(f"near_{c}") / F.col("near_n")) / 2
-    fused = paths.join(near, "parent").withColumn("ratio", F.sqrt(mean("chars") * (1 + mean("marks"))))
+    fused = paths.join(near, "parent").select("path", "chars", F.sqrt(mean("chars") * (1 + mean("marks"))).alias("ratio"))
+    columns = "path string, chars long, ratio double, above array<string>, within array<string>"
+    fused = stored(fused.mapInArrow(_elements_above, columns), "path-ratios")
     aside = F.col("path").rlike("(^|>)!")
     by_text = F.sum(F.col("ratio") * F.col("chars")) / F.sum("chars")
     average = fused.where(~aside).agg(by_text).first()[0] or fused.agg(by_text).first()[0] or 0.0
     rich = F.col("ratio") >= RICH * average
-    return fused.where(rich | ~aside & (F.col("ratio") >= threshold * average)).select("path", rich.alias("rich"))
+    own = fused.where(rich | ~aside & (F.col("ratio") >= threshold * average)).select("path", rich.alias("rich"))
+    holders = fused.select("chars", "ratio", F.explode("within").alias("element")).groupBy("element").agg(by_text.alias("ratio"))
+    below = fused.select("path", F.explode("above").alias("element")).join(holders.where(rich), "element", "left_semi")
+    return own.unionByName(below.select("path", F.lit(False).alias("rich"))).groupBy("path").agg(F.max("rich").alias("rich"))
 
 
 def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -47,6 +47,18 @@ def test_element_named_like_a_menu_can_hold_the_article(spark):
     assert {r.page_id: r.text for r in main_text(df).collect()} == {0: LONG, 1: f"The title of this page\n{LONG}", 2: LONG, 3: LONG, 4: LONG, 5: ""}
 
 
+def test_short_blocks_of_an_article_stay(spark):
+    long = " ".join([LONG] * 4)
+    lists = "<ul><li>Yes<li>No</ul><table><tr><td>1<td>2</table>"
+    pages = [
+        f"<body><div class=links><div>Home</div></div><article><p>{long}</p>{lists}</article>",
+        f"<body><div class=links><div>Home</div></div><div class=text><p>{long}</p><div>{lists}</div></div>",
+        f"<body><article><div class=part><p>{long}</p></div>{lists}</article>",
+    ]
+    df = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.text for r in main_text(df).collect()} == {f"{long}\nYes\nNo\n1\n2"}
+
+
 def test_very_deep_and_unclosed_markup():
     assert text_blocks("<div>" * 3000 + "deep" + "</p>" * 100)[0][1] == "deep"
 
