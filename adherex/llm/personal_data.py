@@ -139,28 +139,25 @@ def trusted_patterns(edges: DataFrame) -> DataFrame:
     ``edges`` has one row per ``pattern`` and ``value``, with the value's ``kind``
     if it is a seed.  A pattern's score is the mean score of its values, with
     one worthless value added; a seed value scores 1, another the mean of its
-    patterns.
+    patterns.  Values that a trusted pattern holds are seeds from the next turn on.
     """
-    edges = edges.withColumn("worth", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
-    for _ in range(TURNS):
-        scores = edges.groupBy("pattern").agg((F.sum("worth") / (F.count("*") + 1)).alias("score"))
-        scored = edges.select("pattern", "value", "kind").join(scores, "pattern")
-        worth = scored.groupBy("value").agg(F.avg("score").alias("mean"))
-        edges = stored(
-            scored.join(worth, "value").select(
-                "pattern", "value", "kind", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("mean")).alias("worth")
-            ),
-            "pattern-values",
-        )
-    return (
-        edges.groupBy("pattern")
-        .agg(
+    trusted = (F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEVEL)
+
+    def scores(edges: DataFrame) -> DataFrame:
+        return edges.groupBy("pattern").agg(
             (F.sum("worth") / (F.count("*") + 1)).alias("score"),
             F.count("kind").alias("seeds"),
             F.mode("kind", True).alias("found_kind"),
         )
-        .where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEVEL))
-    )
+
+    edges = edges.withColumn("worth", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
+    for _ in range(TURNS):
+        scored = edges.select("pattern", "value", "kind").join(scores(edges), "pattern")
+        found = F.max(F.when(trusted, F.struct("score", "found_kind")))["found_kind"]
+        values = scored.groupBy("value").agg(F.coalesce(F.max("kind"), found).alias("kind"), F.avg("score").alias("mean"))
+        values = values.select("value", "kind", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("mean")).alias("worth"))
+        edges = stored(edges.select("pattern", "value").join(values, "value"), "pattern-values")
+    return scores(edges).where(trusted)
 
 
 def _found_by_context(read: DataFrame) -> DataFrame:
@@ -172,9 +169,7 @@ def _found_by_context(read: DataFrame) -> DataFrame:
     )
     edges = mention.select("value", "kind", F.explode("patterns").alias("pattern"))
     edges = edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    # Only contexts that hold enough seeds can ever be trusted or lend trust.
-    seeded = edges.groupBy("pattern").agg(F.count("kind").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    trusted = trusted_patterns(stored(edges.join(seeded.select("pattern"), "pattern"), "pattern-values"))
+    trusted = trusted_patterns(stored(edges, "pattern-values"))
     return (
         mention.where("kind is null")
         .select("doc_id", "text_key", "first", "last", F.explode("patterns").alias("pattern"))

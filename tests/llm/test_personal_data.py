@@ -59,6 +59,22 @@ def test_contexts_learned_from_seeds_find_other_forms(spark):
         assert r.spans == r.base + r.found
 
 
+def test_few_seeds_among_other_numbers_are_not_trusted(spark):
+    # Made-up numbers.
+    rows = [(i, f"Hello, please call me +1 (555) 010-200{i} or write.") for i in range(3)]
+    rows += [(10 + i, f"Hello, please call me 7304518{i} or write.") for i in range(7)]
+    assert all(r.found == [] for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
+def test_found_identifiers_support_new_contexts(spark):
+    # Made-up numbers.
+    rows = [(i, f"Hello, please call me +1 (555) 010-20{i} or write.") for i in range(10, 50)]
+    rows += [(100 + i, f"Hello, please call me 07304518{i} or write.") for i in range(6)]
+    rows += [(200 + i, f"The office line is 07304518{i} today.") for i in range(7)]
+    got = {r.doc_id: r.found for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100] == ["phone:22:31"] and got[206] == ["phone:19:28"]
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
