@@ -35,11 +35,20 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Words that may be identifiers of another form: at least four digits among letters, digits and joints.
 CANDIDATE = re.compile(r"(?<![^\s\"'(\[=:])[A-Za-z0-9](?:[A-Za-z0-9._/@+-]*[A-Za-z0-9])?")
 BEFORE = re.compile(r"(\S*)\s+(\S+)\s*\Z")
+AFTER = re.compile(r"\W*(\w*)")
+WORD = re.compile(r"\S+")
+NINES = str.maketrans("012345678", "9" * 9)
+# The most words that an identifier is written in.
+LONGEST = 8
 
+MENTIONS = "mentions array<struct<value: string, kind: string, first: int, last: int, patterns: array<string>>>"
 PAGE = (
-    "doc_id long, text_key string, n_email long, n_ip long, n_card long, n_phone long, base array<string>, "
-    "mentions array<struct<value: string, kind: string, first: int, last: int, patterns: array<string>>>"
+    "doc_id long, text_key string, n_email long, n_ip long, n_card long, n_phone long, base array<string>, " + MENTIONS
 )
+MENTION_LIST = pa.list_(pa.struct(
+    [("value", pa.string()), ("kind", pa.string()), ("first", pa.int32()), ("last", pa.int32()), ("patterns", pa.list_(pa.string()))]
+))
+EXPECTED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.string()), ("mentions", MENTION_LIST)])
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,12 +94,16 @@ def shape(value: str) -> str:
 
 
 def patterns(text: str, first: int, value: str) -> list[str]:
-    """Contexts of a value: the two words before it, and the word before it with the value's form."""
+    """Contexts of a value: the two words before it, alone and with the word after it, and the word before it with the value's form."""
     before = BEFORE.search(text[max(0, first - 60) : first])
     if not before:
         return []
     far, near = (re.sub("[0-9]", "9", word.lower()) for word in before.groups())
-    return [f"words {far} {near}", f"form {near} {shape(value)}"]
+    return [f"words {far} {near}", f"form {near} {shape(value)}", f"frame {far} {near} {word_after(text, first + len(value))}"]
+
+
+def word_after(text: str, last: int) -> str:
+    return AFTER.match(text, last, last + 60)[1].lower().translate(NINES)
 
 
 def mentions(text: str, base: list[tuple[int, int, str]]) -> list[dict]:
@@ -110,14 +123,62 @@ def mentions(text: str, base: list[tuple[int, int, str]]) -> list[dict]:
     ]
 
 
+def expected(text: str, held: list[dict], frames: dict[tuple[str, str], set[str]]) -> list[dict]:
+    """Runs of words, of any form, between the words that also stand before and after seeds.
+
+    ``frames`` has the words after seeds by the two words before them.
+    """
+    plain = text.lower().translate(NINES).split()
+    places = [i for i, pair in enumerate(zip(["", *plain], plain), 1) if pair in frames and i < len(plain)]
+    if not places:
+        return []
+    words = [match.span() for match in WORD.finditer(text)]
+    starts = {m["first"] for m in held}
+    seeds = [(m["first"], m["last"]) for m in held if m["kind"]]
+    out = []
+    for i in places:
+        first = words[i][0]
+        after = frames[plain[i - 2] if i > 1 else "", plain[i - 1]]
+        for start, end in words[i : i + LONGEST]:
+            last = start + len(text[start:end].rstrip(".,;:!?"))
+            if last > start and word_after(text, last) in after:
+                value = text[first:last]
+                # A number is whole without the words behind it.
+                known = first in starts and any(map(str.isalpha, value))
+                if not known and not any(a < last and first < b for a, b in seeds):
+                    out.append({"value": value, "kind": None, "first": first, "last": last, "patterns": patterns(text, first, value)})
+                break
+    return out
+
+
+def _expected_mentions(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Mentions of any form where the ``edges`` of seeds expect a value."""
+    seeded = edges.where("pattern like 'frame %'").groupBy("pattern").agg(F.count("kind").alias("seeds"))
+    frames: dict[tuple[str, str], set[str]] = {}
+    for row in seeded.where(F.col("seeds") >= LEAST_SEEDS).select("pattern").toLocalIterator():
+        _, far, near, after = row["pattern"].split(" ")
+        frames.setdefault((far, near), set()).add(after)
+    shared = docs.sparkSession.sparkContext.broadcast(frames)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                text = text.as_py() or ""
+                found = expected(text, mentions(text, fixed_forms(text)), shared.value) if shared.value else []
+                if found:
+                    rows.append({"doc_id": doc_id, "text_key": hashlib.blake2b(text.encode(), digest_size=12).hexdigest(), "mentions": found})
+            yield pa.RecordBatch.from_pylist(rows, schema=EXPECTED)
+
+    return docs.mapInArrow(run, "doc_id long, text_key string, " + MENTIONS)
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind_of = pa.schema(
         [("doc_id", pa.int64()), ("text_key", pa.string())]
         + [(f"n_{kind}", pa.int64()) for kind in KINDS]
         + [("base", pa.list_(pa.string()))]
-        + [("mentions", pa.list_(pa.struct(
-            [("value", pa.string()), ("kind", pa.string()), ("first", pa.int32()), ("last", pa.int32()),
-             ("patterns", pa.list_(pa.string()))])))]
+        + [("mentions", MENTION_LIST)]
     )
     for batch in batches:
         rows = []
@@ -128,7 +189,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(
                 {"doc_id": doc_id, "base": [f"{kind}:{a}:{b}" for a, b, kind in base], "mentions": held}
                 | {f"n_{kind}": sum(k == kind for _, _, k in base) for kind in KINDS}
-                | {"text_key": hashlib.blake2b(text.encode(), digest_size=12).hexdigest() if held else None}
+                | {"text_key": hashlib.blake2b(text.encode(), digest_size=12).hexdigest()}
             )
         yield pa.RecordBatch.from_pylist(rows, schema=kind_of)
 
@@ -160,22 +221,26 @@ def trusted_patterns(edges: DataFrame) -> DataFrame:
     return scores(edges).where(trusted)
 
 
-def _found_by_context(read: DataFrame) -> DataFrame:
+def _found_by_context(docs: DataFrame, read: DataFrame) -> DataFrame:
     """Spans that trusted patterns mark, for each document and text that has some."""
-    mention = (
-        read.where(F.size("mentions") > 0)
-        .select("doc_id", "text_key", F.explode("mentions").alias("m"))
-        .select("doc_id", "text_key", "m.*")
-    )
-    edges = mention.select("value", "kind", F.explode("patterns").alias("pattern"))
-    edges = edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    trusted = trusted_patterns(stored(edges, "pattern-values"))
+
+    def pattern_values(mention: DataFrame) -> DataFrame:
+        edges = mention.select("value", "kind", F.explode("patterns").alias("pattern"))
+        return edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+
+    each = lambda rows: rows.select("doc_id", "text_key", F.explode("mentions").alias("m")).select("doc_id", "text_key", "m.*")
+    mention = each(read.where(F.size("mentions") > 0))
+    more = stored(_expected_mentions(docs, pattern_values(mention.where("kind is not null"))), "expected-mentions")
+    mention = mention.unionByName(each(more))
+    trusted = trusted_patterns(stored(pattern_values(mention), "pattern-values"))
     return (
         mention.where("kind is null")
         .select("doc_id", "text_key", "first", "last", F.explode("patterns").alias("pattern"))
         .join(trusted, "pattern")
         .groupBy("doc_id", "text_key", "first", "last")
         .agg(F.max_by("found_kind", F.struct("score", "found_kind")).alias("kind"))
+        .groupBy("doc_id", "text_key", "first")
+        .agg(F.max_by("kind", "last").alias("kind"), F.max("last").alias("last"))
         .groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k"))
         .agg(F.collect_set(F.concat_ws(":", "kind", "first", "last")).alias("found"))
     )
@@ -193,7 +258,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     read = stored(docs.mapInArrow(_read, PAGE), "identifier-mentions")
-    found = _found_by_context(read)
+    found = _found_by_context(docs, read)
     place = "array_position(array('email', 'ip', 'card', 'phone'), split_part({0}, ':', 1))"
     start = "int(split_part({0}, ':', 2))"
     by_start = "(a, b) -> case when {0} <> {1} then {0} - {1} else int({2} - {3}) end".format(
@@ -223,14 +288,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, is the new length.
     """
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = _found_by_context(stored(plain.mapInArrow(_read, PAGE), "identifier-mentions"))
+    found = _found_by_context(plain, stored(plain.mapInArrow(_read, PAGE), "identifier-mentions"))
     found = found.groupBy("d").agg(F.collect_list(F.struct("k", "found")).alias("context_spans"))
-    # Identifiers found by context hold digits, so other texts need no join and stay where they are.
-    numbered = F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False))
-    some = docs.where(numbered)
-    some = some.join(found, some["doc_id"] == found["d"], "left").select(*[some[c] for c in docs.columns], "context_spans")
-    rest = docs.where(~numbered).select("*", F.lit(None).cast(found.schema["context_spans"].dataType).alias("context_spans"))
-    with_found = some.unionByName(rest)
+    with_found = docs.join(found, docs["doc_id"] == found["d"], "left").select(*[docs[c] for c in docs.columns], "context_spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adherex.llm.personal_data import KINDS, fixed_forms, personal_data
+from adherex.llm.personal_data import KINDS, fixed_forms, personal_data, without_personal_data
 
 
 def luhn(digits):
@@ -75,6 +75,20 @@ def test_found_identifiers_support_new_contexts(spark):
     assert got[100] == ["phone:22:31"] and got[206] == ["phone:19:28"]
 
 
+def test_identifiers_of_any_form_are_found_whole(spark):
+    # Made-up people and numbers.
+    rows = [(i, f"Hello, please call me +1 (555) 010-20{i} or write to ann{i}@example.org for more.") for i in range(10, 50)]
+    others = {100: "(555) 010-4567", 101: "0730 45 18", 102: "ann_smith"}
+    rows += [(i, f"Hello, please call me {value} or wait.") for i, value in others.items()]
+    rows += [(103, "You can write to ann at example dot org for more.")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.found for r in personal_data(df).collect()}
+    assert {i: got[i] for i in others} == {i: [f"phone:22:{22 + len(value)}"] for i, value in others.items()}
+    assert got[103] == ["email:17:39"]
+    texts = {r.doc_id: r.text for r in without_personal_data(df).collect()}
+    assert texts[102] == "Hello, please call me [PHONE] or wait." and texts[103] == "You can write to [EMAIL] for more."
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
