@@ -11,6 +11,7 @@ from adherex.llm import (
     decontamination,
     importance,
     jaccard_join,
+    language_model,
     packing,
     page_text,
     personal_data,
@@ -79,3 +80,9 @@ def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
     return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def language_model_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable every document is to a byte model of six sevenths of all documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(table(spark, data_dir, "documents"), held_out)
