@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adherex.llm import (
     decontamination,
+    hard_negatives,
     importance,
     jaccard_join,
     language_model,
@@ -18,6 +19,7 @@ from adherex.llm import (
     repeated_text,
     topk_search,
     toxicity,
+    vector_codes,
 )
 
 TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +88,18 @@ def language_model_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable every document is to a byte model of six sevenths of all documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_documents(table(spark, data_dir, "documents"), held_out)
+
+
+def hard_negatives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one embedding in a hundred and its five nearest of the same label, ten of other labels that come close.
+
+    The labels of every seventh embedding are moved on by one first, so that they disagree with the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def vector_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error."""
+    return vector_codes.compress(table(spark, data_dir, "embeddings"))
