@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adherex.llm.storage import stored
-from adherex.llm.textcodes import LOWER, steps, text_buffers, words
+from adherex.llm.textcodes import BASE, LOWER, SPACE, steps, text_buffers, words
 
 # Bytes of context.  With the predicted byte they must fit in a positive long.
 ORDER = 6
@@ -30,11 +30,12 @@ SHARED_ORDER = 2
 # Ends a text.  No UTF-8 text holds this byte.
 END = 255
 # Counted codes that a task keeps before it passes them on.
-PENDING = 1 << 22
+PENDING = 1 << 21
 # The most common codes, which every task holds; all others are joined.
 COMMON = 1 << 21
 # The code of a text's end among the codes of words, which are negative.
 END_TOKEN = -1
+NO_CODE = 2**63 - 1
 
 
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,24 +46,23 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     n = len(offsets) - 1
     found = words(data, offsets)
     text = LOWER[data[offsets[0] : offsets[-1]]]
-    inside = np.zeros(len(text) + 1, np.int8)
-    inside[found.starts] += 1
-    np.subtract.at(inside, found.ends, 1)
-    inside = np.cumsum(inside[:-1]).astype(bool)
+    inside = ~SPACE[text]
     between = found.ends[:-1][found.rows[1:] == found.rows[:-1]]
     text[between], inside[between] = 32, True
     kept = np.concatenate([[0], np.cumsum(inside)])[offsets - offsets[0]]
     # Every text starts as if ends of text came before it.
-    stream = np.insert(text[inside], np.repeat(kept, ORDER), END).astype(np.int64)
-    starts = kept[:-1] + ORDER * np.arange(1, n + 1)
-    lengths = np.diff(kept) + 1
-    rows = np.repeat(np.arange(n), lengths)
-    places = np.arange(len(rows)) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-    codes = stream[places]
+    stream = np.insert(text[inside], np.repeat(kept[:-1], ORDER), END)
+    stream = np.append(stream, np.uint8(END)).astype(np.int64)
+    codes = stream[ORDER:].copy()
     for back in range(1, ORDER + 1):
-        codes |= stream[places - back] << (8 * (ORDER + 1 - back))
+        codes |= stream[ORDER - back : -back] << (8 * (ORDER + 1 - back))
+    # Of the ends between two texts, only the first is predicted.
+    ends = kept[1:] + ORDER * np.arange(n)
+    predicted = np.ones(len(codes), bool)
+    predicted[(ends[:-1, None] + np.arange(1, ORDER)).ravel()] = False
+    rows = np.repeat(np.arange(n), np.diff(kept) + 1)
     tokens = np.concatenate([(found.codes | np.uint64(1 << 63)).view(np.int64), np.full(n, END_TOKEN)])
-    return tokens, np.concatenate([found.rows, np.arange(n)]), codes, rows
+    return tokens, np.concatenate([found.rows, np.arange(n)]), codes[predicted], rows
 
 
 def _sums(codes: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
@@ -88,8 +88,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 code, n = np.unique(part, return_counts=True)
                 held.append([code, n * (column == 0), n * (column == 1)])
             if sum(len(h[0]) for h in held) > PENDING:
-                yield pa.record_batch(_sums(*map(np.concatenate, zip(*held))), names=names)
-                held = []
+                # What occurred once is passed on; the rest is likely to come again.
+                sums = _sums(*map(np.concatenate, zip(*held)))
+                often = sums[1] + sums[2] > 1
+                if often.sum() > PENDING // 2:
+                    often[:] = False
+                yield pa.record_batch([x[~often] for x in sums], names=names)
+                held = [[x[often] for x in sums]]
     if held:
         yield pa.record_batch(_sums(*map(np.concatenate, zip(*held))), names=names)
 
@@ -153,21 +158,22 @@ def log_probabilities(codes: np.ndarray, n: np.ndarray, short: list[Followers])
     return result
 
 
-def _whole_branches(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted codes and counts in larger parts that never divide codes equal above ``shift`` bits."""
+def _whole_branches(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.Table]:
+    """Rows sorted by code in larger parts that never divide codes equal above ``shift`` bits."""
     held, size = [], 0
     for batch in batches:
-        codes, n = batch["code"].to_numpy(), batch["n"].to_numpy()
-        if size + len(codes) > PENDING // 4 and len(codes) and held:
-            cut = np.searchsorted(codes >> shift, codes[-1] >> shift)
-            if cut or held[-1][0][-1] >> shift != codes[0] >> shift:
-                yield tuple(map(np.concatenate, zip(*held, (codes[:cut], n[:cut]))))
-                held, size, codes, n = [], 0, codes[cut:], n[cut:]
-        if len(codes):
-            held.append((codes, n))
-            size += len(codes)
+        if not len(batch):
+            continue
+        branch = batch["code"].to_numpy() >> shift
+        if size + len(batch) > PENDING // 4 and held:
+            cut = int(np.searchsorted(branch, branch[-1]))
+            if cut or held[-1]["code"][-1].as_py() >> shift != branch[0]:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, size, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        size += len(batch)
     if held:
-        yield tuple(map(np.concatenate, zip(*held)))
+        yield pa.Table.from_batches(held)
 
 
 def _predict(shared):
@@ -176,17 +182,50 @@ def _predict(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, n = shared.value
         short = [followers(codes, n, SHARED_ORDER, length) for length in range(SHARED_ORDER + 1)]
-        for codes, n in _whole_branches(batches, 8 * (ORDER - SHARED_ORDER)):
-            yield pa.record_batch([pa.array(codes), pa.array(log_probabilities(codes, n, short))], names=["code", "value"])
+        for part in _whole_branches(batches, 8 * (ORDER - SHARED_ORDER)):
+            value = log_probabilities(part["code"].to_numpy(), part["n"].to_numpy(), short)
+            yield from part.drop_columns("n").append_column("value", pa.array(value)).combine_chunks().to_batches()
 
     return run
 
 
+class Lookup:
+    """Finds the values of codes in a table of buckets, many at once."""
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        self.shift = np.uint64(64 - max(1, len(codes)).bit_length() - 1)
+        bucket = self._bucket(codes)
+        order = np.argsort(bucket, kind="stable")
+        # One more row, for empty buckets at the end; no text has this code.
+        self.codes, self.values = np.append(codes[order], NO_CODE), np.append(values[order], 0.0)
+        size = int(np.uint64(2**64 - 1) >> self.shift) + 2
+        self.first = np.searchsorted(bucket[order], np.arange(size)).astype(np.int32)
+
+    def _bucket(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * np.uint64(BASE) >> self.shift).view(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the codes, 0 for unknown ones, and which are unknown."""
+        bucket = self._bucket(codes)
+        place = self.first[bucket]
+        unknown = self.codes[place] != codes
+        values = np.where(unknown, 0, self.values[place])
+        left = np.flatnonzero(unknown)
+        end = self.first[bucket[left] + 1]
+        place = place[left] + 1
+        while len(left := left[more := place < end]):
+            place, end = place[more], end[more]
+            hit = self.codes[place] == codes[left]
+            values[left[hit]], unknown[left[hit]] = self.values[place[hit]], False
+            left, place, end = left[~hit], place[~hit] + 1, end[~hit]
+        return values, unknown
+
+
 def _score(shared):
     """Sums of each text over its common codes, and a list of the codes that are not common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, value = shared.value
+        common = Lookup(*shared.value)
         for batch in batches:
             data, offsets = text_buffers(batch["text"])
             parts = []
@@ -194,14 +233,11 @@ def _score(shared):
                 sums, rare = [], []
                 tokens, token_rows, codes, rows = word_codes(data, offsets[first : last + 1])
                 for code, row in ((tokens, token_rows), (codes, rows)):
-                    order = np.argsort(code)
-                    code, row = code[order], row[order]
-                    place, known = _find(common, code)
-                    found = value[place[known]] if len(common) else np.empty(0)
-                    rare.append((row[~known], code[~known]))
+                    value, unknown = common.find(code)
+                    rare.append((row[unknown], code[unknown]))
                     # Sums over no rows come as whole numbers.
-                    sums.append(np.bincount(row[known], found, last - first).astype(float))
-                    sums.append(np.bincount(row[known], found > 0, last - first))
+                    sums.append(np.bincount(row, value, last - first).astype(float))
+                    sums.append(np.bincount(row[value > 0], minlength=last - first))
                 row, code = map(np.concatenate, zip(*rare))
                 order = np.argsort(row, kind="stable")
                 ends = np.searchsorted(row[order], np.arange(last - first + 1))
@@ -217,7 +253,7 @@ def _score(shared):
 
 
 def _commonest(values: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The codes that occur most often, at most ``most`` of them, in order and with their values."""
+    """The codes that occur most often, at most ``most`` of them, and their values."""
     size = F.floor(F.log2("seen") * 16)
     at_least, taken = 0, 0
     for row in values.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
@@ -226,9 +262,7 @@ def _commonest(values: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
             at_least = row["size"] + 1
             break
     held = values.where(size >= at_least).select("code", "value").toArrow()
-    code, value = held["code"].to_numpy(), held["value"].to_numpy()
-    order = np.argsort(code)
-    return code[order], value[order]
+    return held["code"].to_numpy(), held["value"].to_numpy()
 
 
 def score_documents(docs: DataFrame, held_out: Column, common: int = COMMON) -> DataFrame:
@@ -253,11 +287,10 @@ def score_documents(docs: DataFrame, held_out: Column, common: int = COMMON) ->
     short = F.shiftright("code", 8 * (ORDER + 1 - SHARED_ORDER)) * 256 + F.col("code").bitwiseAND(255)
     short = sequences.where("n > 0").groupBy(short.alias("code")).agg(F.sum("n").alias("n")).toArrow()
     shared = context.broadcast((short["code"].to_numpy(), short["n"].to_numpy()))
-    branches = sequences.select("code", "n", F.shiftright("code", 8 * (ORDER - SHARED_ORDER)).alias("branch"))
-    branches = branches.repartition("branch").sortWithinPartitions("code").select("code", "n")
-    seen = counts.select("code", (F.col("n") + F.col("others")).alias("seen"))
-    values = branches.mapInArrow(_predict(shared), "code long, value double").join(seen, "code")
-    tokens = counts.where("code < 0").select("code", F.log10(F.col("n") + 1).alias("value"), (F.col("n") + F.col("others")).alias("seen"))
+    seen = (F.col("n") + F.col("others")).alias("seen")
+    branches = sequences.select("code", "n", seen).repartition(F.shiftright("code", 8 * (ORDER - SHARED_ORDER)))
+    values = branches.sortWithinPartitions("code").mapInArrow(_predict(shared), "code long, seen long, value double")
+    tokens = counts.where("code < 0").select("code", seen, F.log10(F.col("n") + 1).alias("value"))
     values = stored(values.unionByName(tokens), "code-values")
 
     shared = context.broadcast(_commonest(values, common))
