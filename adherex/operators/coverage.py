@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adherex import ADHERENCE_THRESHOLD, AS_OF, FEATURE_WINDOW_DAYS, LABEL_WINDOW_DAYS
@@ -186,8 +186,8 @@ def mpr_open_ended(
     )
 
 
-def label_from_days(days: str, window_days: int, threshold: float):
-    return F.when(F.col(days) / F.lit(float(window_days)) < F.lit(threshold), 1).otherwise(0)
+def label_from_days(days: str | Column, window_days: int, threshold: float):
+    return F.when((F.col(days) if isinstance(days, str) else days) / F.lit(float(window_days)) < F.lit(threshold), 1).otherwise(0)
 
 
 def adherence_label(
@@ -251,35 +251,36 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def days_covered_by_date(
+    spans: DataFrame, windows: dict[dt.date, tuple[dt.date, int]], keys: list[str] | tuple[str, ...] = ("patient_id",)
+) -> DataFrame:
+    """Per key and date, the days covered in the date's window ``date -> (as_of, n)``.
+
+    A single aggregate sums each window's overlap as its own column, and the
+    columns are turned into rows: keys, as_of (the date) and days_covered.
+    """
+    wide = days_covered_in_windows(spans, {f"_d{i}": w for i, w in enumerate(windows.values())}, keys)
+    cells = F.array(
+        *[F.struct(F.lit(d).alias("as_of"), F.col(f"_d{i}").alias("days_covered")) for i, d in enumerate(windows)]
+    )
+    return wide.select(*keys, F.explode(cells).alias("_c")).select(*keys, "_c.as_of", "_c.days_covered")
+
+
 def pdc_by_month_end(
     fills: DataFrame,
     first_month: dt.date = dt.date(2022, 6, 1),
     last_month: dt.date = AS_OF,
     window_days: int = FEATURE_WINDOW_DAYS,
+    keys: list[str] | tuple[str, ...] = ("patient_id",),
 ) -> DataFrame:
     """Rolling PDC per patient at every month end from ``first_month`` to ``last_month``.
 
-    The spans are computed once; a single aggregate then sums each as-of
-    date's window overlap as its own column, and the columns are turned into
-    rows.  One row per patient with any valid fill and per month end.
+    The spans are computed once for all dates.  One row per patient (or other
+    ``keys``) with any valid fill and per month end.
     """
-    dates = month_ends(first_month, last_month)
-    spans = covered_spans(fills)
-    sums = [
-        F.sum(overlap_days("span_start", "span_end", *window_bounds(d, window_days)))
-        .cast("long")
-        .alias(f"_d{i}")
-        for i, d in enumerate(dates)
-    ]
-    wide = spans.groupBy("patient_id").agg(*sums)
-    cells = F.array(
-        *[F.struct(F.lit(d).alias("as_of"), F.col(f"_d{i}").alias("days_covered")) for i, d in enumerate(dates)]
-    )
-    return (
-        wide.select("patient_id", F.explode(cells).alias("_c"))
-        .select("patient_id", "_c.as_of", "_c.days_covered")
-        .withColumn("pdc", F.col("days_covered") / F.lit(float(window_days)))
-    )
+    windows = {d: (d, window_days) for d in month_ends(first_month, last_month)}
+    covered = days_covered_by_date(covered_spans(fills, keys), windows, keys)
+    return covered.withColumn("pdc", F.col("days_covered") / F.lit(float(window_days)))
 
 
 def adherence_by_drug_class(
@@ -287,11 +288,20 @@ def adherence_by_drug_class(
 ) -> DataFrame:
     """PDC per patient and normalised drug class; fills without a class are left out."""
     keys = ["patient_id", "drug_class"]
-    classed = fills.filter(F.col("class_key").isNotNull()).select(
+    covered = days_covered(covered_spans(by_class(fills), keys), as_of, window_days, keys)
+    return covered.withColumn("pdc", F.col("days_covered") / F.lit(float(window_days)))
+
+
+def by_class(fills: DataFrame) -> DataFrame:
+    """Covered days of fills with a drug class, under its normalised name."""
+    return fills.filter(F.col("class_key").isNotNull()).select(
         "patient_id", F.col("class_key").alias("drug_class"), "fill_date", "supply_end"
     )
-    covered = days_covered(covered_spans(classed, keys), as_of, window_days, keys)
-    return covered.withColumn("pdc", F.col("days_covered") / F.lit(float(window_days)))
+
+
+def pdc_by_drug_class_month_end(fills: DataFrame) -> DataFrame:
+    """Rolling PDC per patient and normalised drug class at every month end."""
+    return pdc_by_month_end(by_class(fills), keys=["patient_id", "drug_class"])
 
 
 def coverage_gaps(
@@ -365,7 +375,4 @@ def persistence_by_drug_class(
     fills: DataFrame, as_of: dt.date = AS_OF, grace_days: int = 60
 ) -> DataFrame:
     """Persistence per patient and normalised drug class; fills without a class are left out."""
-    classed = fills.filter(F.col("class_key").isNotNull()).select(
-        "patient_id", F.col("class_key").alias("drug_class"), "fill_date", "supply_end"
-    )
-    return persistence(classed, as_of, grace_days, ["patient_id", "drug_class"])
+    return persistence(by_class(fills), as_of, grace_days, ["patient_id", "drug_class"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adherex import AS_OF, FEATURE_WINDOW_DAYS, LABEL_WINDOW_DAYS
@@ -21,9 +21,10 @@ from adherex.functions import lit_date, ratio_half_up
 
 def fill_statistics(
     sequenced: DataFrame,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date | Column = AS_OF,
     window_days: int = FEATURE_WINDOW_DAYS,
     recent_days: int = LABEL_WINDOW_DAYS,
+    keys: tuple[str, ...] = ("patient_id",),
 ) -> DataFrame:
     """Every per-patient statistic of the sequenced fills, in one aggregate.
 
@@ -39,7 +40,7 @@ def fill_statistics(
     gap = F.col("refill_gap_days")
     supply = F.col("days_supply").cast("long")
     classes = F.col("class_key") if "class_key" in sequenced.columns else F.lit(None).cast("string")
-    return sequenced.groupBy("patient_id").agg(
+    return sequenced.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_fills"),
         F.avg(gap).alias("avg_refill_gap_days"),
         F.sum(gap.cast("long")).alias("_gap_sum"),

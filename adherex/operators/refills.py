@@ -40,8 +40,8 @@ def current_versions(refills: DataFrame, columns: list[str] | None = None) -> Da
 
 
 FILL_COLUMNS = ("rx_id", "patient_id", "drug_class", "fill_date", "days_supply")
-# Keyed supplies can be any whole number; a supply end beyond this would leave the calendar.
-LONGEST_SUPPLY_DAYS = 36_500
+# Keyed supplies can be any whole number; later supply ends would leave the calendar.
+LAST_DAY = dt.date(9999, 12, 31)
 COVERAGE_COLUMNS = ("patient_id", "fill_date", "days_supply")
 
 
@@ -59,14 +59,21 @@ def valid_fills(
     """
     cols = [c for c in (columns or FILL_COLUMNS) if with_class or c != "drug_class"]
     current = current_versions(refills, cols)
-    fills = current.filter(
+    return only_valid(current).drop("loaded_at")
+
+
+def only_valid(claims: DataFrame) -> DataFrame:
+    """Claims that count as fills, with ``supply_end`` and, if they have a drug class, ``class_key``."""
+    fills = claims.filter(
         F.col("patient_id").isNotNull()
         & F.col("fill_date").isNotNull()
         & (F.col("days_supply") > 0)
-    ).withColumn("supply_end", F.date_add("fill_date", F.least("days_supply", F.lit(LONGEST_SUPPLY_DAYS))))
-    if "drug_class" in cols:
+    )
+    days = F.least("days_supply", F.datediff(lit_date(LAST_DAY), "fill_date"))
+    fills = fills.withColumn("supply_end", F.date_add("fill_date", days))
+    if "drug_class" in fills.columns:
         fills = fills.withColumn("class_key", drug_class_key("drug_class"))
-    return fills.drop("loaded_at")
+    return fills
 
 
 def fills_in_window(
@@ -86,7 +93,7 @@ def fills_in_window(
     return fills.filter(cond)
 
 
-def refill_sequence(fills: DataFrame) -> DataFrame:
+def refill_sequence(fills: DataFrame, keys: tuple[str, ...] = ("rx_id",)) -> DataFrame:
     """Number each prescription's fills and measure lateness against supply.
 
     Within an ``rx_id``, fills are ordered by ``(fill_date, refill_id)``.
@@ -95,8 +102,9 @@ def refill_sequence(fills: DataFrame) -> DataFrame:
     before it; both are 0 on the first fill.
 
     A prescription has at most a few hundred fills, so one window holds it.
+    Further ``keys`` keep apart the states of a prescription at different dates.
     """
-    order = Window.partitionBy("rx_id").orderBy("fill_date", "refill_id")
+    order = Window.partitionBy(*keys).orderBy("fill_date", "refill_id")
     late = F.datediff("fill_date", "_prev_end")
     return (
         fills.withColumn("_prev_end", F.lag("supply_end").over(order))
@@ -181,3 +189,64 @@ def orphan_refills(refills: DataFrame, prescriptions: DataFrame, patients: DataF
         .filter(F.col("reason").isNotNull())
         .select("refill_id", "rx_id", "patient_id", "reason")
     )
+
+
+def fills_known_at(refills: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Valid fills as they were known at the end of each of some dates: one row per date and fill.
+
+    At a date, a claim stands as its latest version loaded by that day (UTC), so later
+    loads never change earlier dates; fills dated after the date are left out.  Columns:
+    as_of, the claim's columns, supply_end and class_key.
+
+    A version counts from the first date after its load to the next version's, so the
+    table is read once however many dates there are.  Only the last of a claim's loads
+    between two dates passes the first shuffle, however often it was loaded.
+    """
+    days = F.array(*[F.lit(d) for d in sorted(dates)])
+    loaded = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    since = F.array_min(F.filter(days, lambda d: d >= loaded))
+    content = [c for c in FILL_COLUMNS if c in refills.columns]
+    versions = (
+        refills.withColumn("_since", since)
+        .filter(F.col("_since").isNotNull())
+        .groupBy("refill_id", "_since")
+        .agg(F.max_by(F.struct(*content), "loaded_at").alias("_claim"))
+    )
+    until = F.lead("_since").over(Window.partitionBy("refill_id").orderBy("_since"))
+    versions = versions.select("refill_id", "_since", until.alias("_until"), "_claim.*")
+    known = F.filter(
+        days,
+        lambda d: (d >= F.col("_since")) & (F.col("_until").isNull() | (d < F.col("_until"))) & (d >= F.col("fill_date")),
+    )
+    # Dealt by prescription while a fill is still one row; sequences at each date need no further shuffle.
+    fills = only_valid(versions).repartition("rx_id")
+    return fills.select(F.explode(known).alias("as_of"), "*").drop("_since", "_until")
+
+
+def unfilled_prescriptions(
+    prescriptions: DataFrame, fills: DataFrame, as_of: dt.date = AS_OF, grace_days: int = 30
+) -> DataFrame:
+    """Prescriptions without a fill within ``grace_days`` of being written.
+
+    Judged are those written at least ``grace_days`` before ``as_of``.  Fills
+    count from the day of writing to ``as_of``, whoever received them; a fill
+    on the last day of grace is in time.  Fills are reduced to one row per
+    prescription and day before they meet the prescriptions.
+    """
+    end = lit_date(as_of)
+    written = prescriptions.filter(F.col("rx_start_date") <= F.date_sub(end, grace_days)).select(
+        "rx_id", "patient_id", "drug_class", "rx_start_date"
+    )
+    days = fills.filter(F.col("fill_date") <= end).select("rx_id", F.col("fill_date").alias("_filled")).distinct()
+    first = (
+        written.join(days, "rx_id")
+        .filter(F.col("_filled") >= F.col("rx_start_date"))
+        .groupBy("rx_id")
+        .agg(F.min("_filled").alias("first_fill_date"))
+    )
+    late = F.datediff("first_fill_date", "rx_start_date")
+    return (
+        written.join(first, "rx_id", "left")
+        .withColumn("days_to_first_fill", late)
+        .filter(F.col("days_to_first_fill").isNull() | (F.col("days_to_first_fill") > grace_days))
+    )

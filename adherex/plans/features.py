@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adherex import ADHERENCE_THRESHOLD, AS_OF, FEATURE_WINDOW_DAYS, LABEL_WINDOW_DAYS
 from adherex.functions import lit_date, ratio_half_up
 from adherex.operators import coverage as cov
 from adherex.operators import patient_features as pf
-from adherex.operators.refills import refill_sequence, valid_fills
+from adherex.operators.refills import COVERAGE_COLUMNS, fills_known_at, refill_sequence, valid_fills
 
 FEATURE_COLUMNS = [
     "patient_id",
@@ -60,6 +60,9 @@ MODEL_FEATURES = [
 ]
 LABEL = "non_adherent_90d"
 
+# First and last month whose end is a date of the training panel; the last label ends with the year.
+PANEL_MONTHS = (dt.date(2022, 6, 1), dt.date(2023, 9, 30))
+
 WAREHOUSE_COLUMNS = [
     "patient_id",
     "age",
@@ -80,22 +83,30 @@ WAREHOUSE_COLUMNS = [
 
 def patient_feature_parts(
     fills: DataFrame,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date | Column = AS_OF,
     window_days: int = FEATURE_WINDOW_DAYS,
     label_window: tuple[dt.date, int] | None = None,
+    dates: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per-patient refill features before joining onto patients (nulls kept).
 
     With ``label_window = (label_as_of, n)`` the covered days of the label
     window come out of the same span aggregate as ``days_covered_90d``.
+    ``dates`` names a column that keeps apart the fills known at different
+    dates; ``as_of`` may then be that column.
     """
-    stats = pf.with_gap_std(pf.fill_statistics(refill_sequence(fills), as_of, window_days))
+    keys = ("patient_id", *dates)
+    sequenced = refill_sequence(fills, ("rx_id", *dates))
+    stats = pf.with_gap_std(pf.fill_statistics(sequenced, as_of, window_days, keys=keys))
     windows = {"_pdc_days": (as_of, window_days)}
     if label_window is not None:
         windows["days_covered_90d"] = label_window
-    covered = cov.days_covered_in_windows(cov.covered_spans(fills), windows)
+    else:
+        # Supply that ended before the window cannot cover any of its days.
+        fills = fills.filter(F.col("supply_end") > F.date_sub(lit_date(as_of), window_days))
+    covered = cov.days_covered_in_windows(cov.covered_spans(fills, keys), windows, keys)
     per_patient = stats.select(
-        "patient_id",
+        *keys,
         "avg_refill_gap_days",
         F.coalesce("_gap_std", F.lit(0.0)).alias("refill_gap_std"),
         "max_refill_gap_days",
@@ -111,11 +122,11 @@ def patient_feature_parts(
         ).alias("prior_mpr"),
     )
     coverage = covered.select(
-        "patient_id",
+        *keys,
         (F.col("_pdc_days") / F.lit(float(window_days))).alias("prior_pdc"),
         *(["days_covered_90d"] if label_window is not None else []),
     )
-    return per_patient.join(coverage, "patient_id", "left")
+    return per_patient.join(coverage, list(keys), "left")
 
 
 def features_from_fills(
@@ -170,7 +181,7 @@ def feature_table_unfilled(
 
 
 def zero_fill(features: DataFrame) -> DataFrame:
-    numeric = [c for c in features.columns if c != "patient_id"]
+    numeric = [c for c in features.columns if c not in ("patient_id", "as_of")]
     return features.na.fill(0, subset=numeric)
 
 
@@ -207,6 +218,26 @@ def model_input(features: DataFrame) -> DataFrame:
     return features.select("patient_id", *MODEL_FEATURES, LABEL)
 
 
+def training_panel(patients: DataFrame, refills: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
+    """Model input of every patient at several dates, with the label taken from the 90 days after each.
+
+    The features see what was known on the date (see ``fills_known_at``), one
+    row per date and patient with at least one fill known by then.  The label
+    looks at the days after the date with all that the table holds, so no fill
+    that decides the label needs to be known to a feature.
+    """
+    dates = dates or cov.month_ends(*PANEL_MONTHS)
+    fills = fills_known_at(refills, dates)
+    parts = patient_feature_parts(fills, F.col("as_of"), dates=("as_of",))
+    ahead = {d: (d + dt.timedelta(days=LABEL_WINDOW_DAYS + 1), LABEL_WINDOW_DAYS) for d in dates}
+    spans = cov.covered_spans(valid_fills(refills, columns=COVERAGE_COLUMNS))
+    label = cov.days_covered_by_date(spans, ahead)
+    joined = patients.join(parts, "patient_id").join(label, ["patient_id", "as_of"], "left")
+    days = F.coalesce("days_covered", F.lit(0))
+    joined = joined.withColumn(LABEL, cov.label_from_days(days, LABEL_WINDOW_DAYS, ADHERENCE_THRESHOLD))
+    return zero_fill(joined.select("patient_id", "as_of", *MODEL_FEATURES, LABEL))
+
+
 def feature_table_warehouse(
     patients: DataFrame,
     refills: DataFrame,

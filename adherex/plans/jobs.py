@@ -26,6 +26,7 @@ from adherex.operators.refills import (
     COVERAGE_COLUMNS,
     refill_sequence,
     rx_fill_summary,
+    unfilled_prescriptions,
     valid_fills,
 )
 from adherex.plans import features as ft
@@ -160,6 +161,16 @@ def pdc_by_month_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.pdc_by_month_end(_coverage_fills(spark, data_dir))
 
 
+def pdc_by_drug_class_month_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling 180-day PDC per patient and drug class at each month end, June 2022 to December 2023."""
+    return cov.pdc_by_drug_class_month_end(_fills(spark, data_dir))
+
+
+def unfilled_prescriptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescriptions not filled within 30 days of being written."""
+    return unfilled_prescriptions(read_table(spark, data_dir, "prescriptions"), _fills(spark, data_dir, False))
+
+
 def adherence_by_drug_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """180-day PDC per patient and drug class."""
     return cov.adherence_by_drug_class(_fills(spark, data_dir))
@@ -268,6 +279,12 @@ def feature_table_holdout_window_job(
     return write_parquet(features, run_path(spark, "features_holdout"))
 
 
+def training_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the model input at 16 month ends, each as known then and labelled by the 90 days after."""
+    panel = ft.training_panel(*_patients_refills(spark, data_dir))
+    return write_parquet(panel, run_path(spark, "training_panel"))
+
+
 def features_csv_export_job(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
 ) -> DataFrame:
