@@ -24,6 +24,7 @@ from adherex.operators.prep import scaling_sql, scaling_stats, with_class_weight
 
 LR_C = 0.5
 LR_MAX_ITER = 1000
+LR_TOLERANCE = 1e-10
 RF_TREES = 200
 RF_DEPTH = 6
 RF_LEAF = 10
@@ -34,7 +35,9 @@ def fit_logistic_regression(
     train: DataFrame, features: list[str], label: str, c: float = LR_C, max_iter: int = LR_MAX_ITER
 ) -> PipelineModel:
     """Scale, assemble and fit the weighted L2 logistic regression."""
-    weighted = training_input(with_class_weights(train, label)).persist()
+    # The optimum does not depend on the layout, so the rows are dealt to all cores there are.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    weighted = with_class_weights(train, label).repartition(cores).persist()
     try:
         stats = [
             (r["feature"], r["mean"], r["std"])
@@ -52,7 +55,7 @@ def fit_logistic_regression(
             standardization=False,
             fitIntercept=True,
             maxIter=max_iter,
-            tol=1e-12,
+            tol=LR_TOLERANCE,
         )
         fitted = Pipeline(stages=[scaler, assembler, lr]).fit(weighted)
     finally:
@@ -69,9 +72,13 @@ def fit_random_forest(
     leaf: int = RF_LEAF,
     per_split: str = RF_FEATURES_PER_SPLIT,
     seed: int = SEED,
+    keys: tuple[str, ...] = ("patient_id",),
 ) -> PipelineModel:
-    """Assemble the unscaled features and fit the weighted random forest."""
-    weighted = training_input(with_class_weights(train, label))
+    """Assemble the unscaled features and fit the weighted random forest.
+
+    ``keys`` identify a row.
+    """
+    weighted = training_input(with_class_weights(train, label), keys=keys)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -91,14 +98,15 @@ RF_MEMORY_MB = 1024
 
 
 # Bagging draws by partition, so the layout of the training rows is part of the
-# model: the same rows in the same number of partitions give the same forest on
-# any cluster.  Raise it for training tables of more than some hundred million rows.
-TRAINING_PARTITIONS = 64
+# model: it follows from the rows alone, which gives the same forest on any cluster.
+ROWS_PER_PARTITION = 50_000
+FEWEST_PARTITIONS = 8
 
 
-def training_input(df: DataFrame, partitions: int = TRAINING_PARTITIONS, key: str = "patient_id") -> DataFrame:
-    """Rows for an iterative fit in a layout that depends on ``key`` and ``partitions`` alone."""
-    return df.repartition(partitions, key).sortWithinPartitions(key)
+def training_input(df: DataFrame, keys: tuple[str, ...] = ("patient_id",)) -> DataFrame:
+    """Rows for fitting a forest in a layout that depends on their number and ``keys`` alone."""
+    partitions = max(FEWEST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def _session() -> SparkSession:
