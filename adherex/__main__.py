@@ -2,7 +2,7 @@
 
     python -m adherex JOB DATA_DIR [--as-of DATE] [--format csv] [--out PATH] [--show N]
 
-JOB is a job name from ``adherex.plans.jobs`` or ``adherex.plans.modeling``
+JOB is a job name from ``adherex.plans.jobs``, ``modeling`` or ``validation``
 without the ``_job`` suffix (``python -m adherex --list`` prints them).
 The result is written as Parquet to ``--out`` or, with ``--show``, printed.
 """
@@ -15,12 +15,12 @@ import inspect
 import logging
 import sys
 
-from adherex.plans import jobs, modeling
+from adherex.plans import jobs, modeling, validation
 
 
 def available() -> dict:
     found = {}
-    for module in (jobs, modeling):
+    for module in (jobs, modeling, validation):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_"):
                 found[name[: -len("_job")]] = getattr(module, name)

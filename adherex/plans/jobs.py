@@ -30,11 +30,15 @@ from adherex.operators.refills import (
     valid_fills,
 )
 from adherex.plans import features as ft
-from adherex.session import run_path
+from adherex.session import output_path, run_path
 from adherex.sources import read_table
 from adherex.sources.sinks import write_csv, write_parquet
 
 
+# The month after the observed period.
+NEXT_AS_OF = dt.date(2024, 1, 31)
+
+
 def _fills(spark: SparkSession, data_dir: str, with_class: bool = True) -> DataFrame:
     return valid_fills(read_table(spark, data_dir, "refills"), with_class)
 
@@ -288,9 +292,9 @@ def training_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_csv_export_job(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
 ) -> DataFrame:
-    """Export the feature table as headered CSV and read it back."""
+    """Export the feature table as headered CSV, in place of the last export, and read it back."""
     features = ft.feature_table(*_patients_refills(spark, data_dir, fmt), as_of=as_of)
-    return write_csv(features, run_path(spark, "exports", "features_csv"))
+    return write_csv(features, output_path(spark, "exports", "features_csv"))
 
 
 def model_input_job(
@@ -334,6 +338,22 @@ def refill_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_run_job(spark: SparkSession, data_dir: str, as_of: dt.date = NEXT_AS_OF, fmt: str = "csv") -> DataFrame:
+    """Apply the feed files to the claims and build the features table for a new as-of date.
+
+    ``data_dir`` holds ``patients.csv``, ``refills.csv`` and the folder
+    ``refill_feed.csv`` with a folder ``file_name=<name>`` for each feed file.
+    Rejected feed lines are quarantined beside the updated claims.  The order
+    of files does not matter, and a rerun gives the same table.
+    """
+    from adherex.streaming.ingest import ingest_batch
+
+    patients, refills = _patients_refills(spark, data_dir, fmt)
+    out = run_path(spark, "monthly_run")
+    claims = ingest_batch(spark, refills, read_table(spark, data_dir, "refill_feed", fmt), f"{out}/claims")
+    return write_parquet(ft.feature_table(patients, claims, as_of=as_of), f"{out}/features")
+
+
 # Further reports ----------------------------------------------------------
 
 

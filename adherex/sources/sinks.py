@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adherex.sources.tables import CSV_NULL, CSV_TIMESTAMP, read_csv
+from adherex.sources.tables import CSV_OPTIONS, csv_text, read_csv
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -19,21 +19,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Headered CSV folder without an index column; read back under ``df``'s schema.
 
     Doubles are written in their shortest round-trip form, so they read back
     exactly; leading and trailing blanks in text are kept.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", CSV_TIMESTAMP)
-        .option("nullValue", CSV_NULL)
-        .csv(path)
-    )
+    writer = csv_text(df, escape=True).write.mode("overwrite").options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 

@@ -7,6 +7,7 @@ at the scan instead of silently changing a feature.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PATIENTS_SCHEMA = T.StructType(
@@ -70,8 +71,29 @@ SCHEMAS = {
 
 # Timestamps in CSV keep microseconds and the UTC offset.
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# Null is written as \N so that it stays distinct from the empty string.
+# Null is written as \N so that it stays distinct from the empty string.  Text that
+# consists of backslashes and an N carries one more backslash in the file.
 CSV_NULL = "\\N"
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": CSV_TIMESTAMP,
+    "nullValue": CSV_NULL,
+    # Quotes inside quoted values are doubled; backslashes mean nothing.
+    "escape": '"',
+}
+
+
+def csv_text(df: DataFrame, escape: bool) -> DataFrame:
+    """Text columns as they stand in a CSV file, or back as they were."""
+
+    def changed(name: str):
+        if escape:
+            return F.when(F.col(name).rlike(r"^\\+N$"), F.concat(F.lit("\\"), name)).otherwise(F.col(name))
+        return F.when(F.col(name).rlike(r"^\\{2,}N$"), F.expr(f"substring(`{name}`, 2)")).otherwise(F.col(name))
+
+    return df.withColumns({f.name: changed(f.name) for f in df.schema if isinstance(f.dataType, T.StringType)})
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -92,21 +114,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> Dat
     """Read a headered CSV file or folder under a declared schema (no inference).
 
     A malformed value fails the read and is named in the error, instead of
-    becoming a null.  Quoted values may hold line breaks, so a file is read by
+    becoming a null.  Columns may come from partition folders, such as one per
+    feed file.  Quoted values may hold line breaks, so a file is read by
     one task: deliver large extracts as many files.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", CSV_TIMESTAMP)
-        .option("nullValue", CSV_NULL)
-    )
     if schema is None:
         raise ValueError("a declared schema is required to read CSV")
-    return reader.schema(schema).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", multiLine=True)
+    return csv_text(reader.schema(schema).csv(path).select(*schema.names), escape=False)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

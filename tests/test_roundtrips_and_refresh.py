@@ -107,3 +107,30 @@ def test_csv_tables_read_under_declared_schemas(spark, tmp_path):
         back = read_table(spark, str(tmp_path), name, fmt="csv")
         assert back.schema == table.schema
         assert _rows(back) == _rows(table)
+
+
+def test_every_text_survives_csv(spark, tmp_path):
+    # Made up for the test: markers, quotes, backslashes, blanks and line breaks.
+    texts = [None, "", "\\N", "\\\\N", "N", "\\n", '"', '""', 'a"b', '\\"', "a\\", ",", " a ", "\u00a0", "\n", "a\r\nb", "\r", "#", "'", "null", 'x,"\\N"\n,']
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i int, a string, b string")
+    assert _rows(write_csv(df, str(tmp_path / "texts"))) == _rows(df)
+
+
+def test_monthly_run_from_files_equals_the_tables(spark, tmp_path):
+    from adherex.plans.jobs import monthly_run_job
+
+    data = sf_dir("0.001")
+    for name in ("patients", "refills"):
+        write_csv(read_table(spark, data, name), str(tmp_path / f"{name}.csv"))
+    write_csv(read_table(spark, data, "refill_feed").repartition("file_name"), str(tmp_path / "refill_feed.csv"), ["file_name"])
+    from_files = monthly_run_job(spark, str(tmp_path))
+    assert _rows(from_files) == _rows(monthly_run_job(spark, data, fmt="parquet")) == _rows(monthly_run_job(spark, str(tmp_path)))
+
+
+def test_export_takes_the_place_of_the_last(spark):
+    from adherex.plans.jobs import features_csv_export_job
+
+    data = sf_dir("0.001")
+    n = features_csv_export_job(spark, data).count()
+    again = features_csv_export_job(spark, data)
+    assert again.count() == n and len({f.rsplit("/", 1)[0] for f in again.inputFiles()}) == 1
