@@ -12,18 +12,25 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adherex.llm.storage import stored
+from adherex.llm.textcodes import mix, steps, text_buffers, words
 
 KINDS = ("email", "ip", "card", "phone")
 TURNS = 4
 # A pattern counts when it holds so many seed values and its score reaches the level.
 LEAST_SEEDS = 3
 LEVEL = 0.6
+# The least share of seeds among all that follows two words, for other values to be expected there.
+FAIR_SHARE = 0.1
+# Size of the bitmap of contexts that tasks hold.
+SLOTS = 1 << 24
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,17 +45,26 @@ BEFORE = re.compile(r"(\S*)\s+(\S+)\s*\Z")
 AFTER = re.compile(r"\W*(\w*)")
 WORD = re.compile(r"\S+")
 NINES = str.maketrans("012345678", "9" * 9)
+NINE = np.arange(256, dtype=np.uint8)
+NINE[48:57] = 57
 # The most words that an identifier is written in.
 LONGEST = 8
 
-MENTIONS = "mentions array<struct<value: string, kind: string, first: int, last: int, patterns: array<string>>>"
+MENTION = "struct<value: string, kind: string, first: int, last: int, patterns: array<string>>"
+MENTIONS = f"mentions array<{MENTION}>"
+OPTIONS = f"options array<struct<frame: string, fits: boolean, mention: {MENTION}>>"
 PAGE = (
     "doc_id long, text_key string, n_email long, n_ip long, n_card long, n_phone long, base array<string>, " + MENTIONS
 )
 MENTION_LIST = pa.list_(pa.struct(
     [("value", pa.string()), ("kind", pa.string()), ("first", pa.int32()), ("last", pa.int32()), ("patterns", pa.list_(pa.string()))]
 ))
-EXPECTED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.string()), ("mentions", MENTION_LIST)])
+OPTION_LIST = pa.list_(pa.struct([("frame", pa.string()), ("fits", pa.bool_()), ("mention", MENTION_LIST.value_type)]))
+EXPECTED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.string()), ("options", OPTION_LIST)])
+
+
+def text_key(text: str) -> str:
+    return hashlib.blake2b(text.encode(), digest_size=12).hexdigest()
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -123,54 +139,121 @@ def mentions(text: str, base: list[tuple[int, int, str]]) -> list[dict]:
     ]
 
 
-def expected(text: str, held: list[dict], frames: dict[tuple[str, str], set[str]]) -> list[dict]:
-    """Runs of words, of any form, between the words that also stand before and after seeds.
+def context_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of every word with the word before it, with their rows and the words' places in bytes of the row."""
+    data, offsets = text_buffers(texts)
+    found = words(NINE[data], offsets)
+    first = np.ones(len(found.rows), bool)
+    first[1:] = found.rows[1:] != found.rows[:-1]
+    before = np.where(first, np.uint64(0), np.roll(found.codes, 1))
+    return combine_pairs(before, found.codes), found.rows, found.starts - (offsets[:-1] - offsets[0])[found.rows]
+
+
+def combine_pairs(before: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return mix(mix(before) ^ codes).view(np.int64)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The code of each frame's two words in front."""
+    for batch in batches:
+        codes, rows, _ = context_codes(batch["front"])
+        last = np.searchsorted(rows, np.arange(len(batch)), "right") - 1
+        yield pa.record_batch([batch["pattern"], batch["seeds"], codes[last]], names=["pattern", "seeds", "context"])
+
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return codes & (SLOTS - 1)
+
+
+def _marked(contexts: DataFrame):
+    """A bitmap of fixed size that tells tasks which contexts may matter; others are dropped by a join."""
+    slots = contexts.select((F.col("context").bitwiseAND(SLOTS - 1)).cast("int").alias("slot")).distinct().toArrow()
+    marks = np.zeros(SLOTS, bool)
+    marks[slots["slot"].to_numpy()] = True
+    return contexts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
-    ``frames`` has the words after seeds by the two words before them.
+
+def _count_contexts(shared):
+    """How often the marked contexts occur at all."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(shared.value).view(bool)
+        for batch in batches:
+            _, offsets = text_buffers(batch["text"])
+            for first, last in steps(offsets):
+                codes = context_codes(batch["text"].slice(first, last - first))[0]
+                context, n = np.unique(codes[marks[_slots(codes)]], return_counts=True)
+                yield pa.record_batch([context, n], names=["context", "n"])
+
+    return run
+
+
+def followers(text: str, first: int, held: list[dict]) -> list[dict]:
+    """Runs of words from ``first`` on that may be an identifier, shortest first.
+
+    ``fits`` is false for runs that overlap a seed or are known already.
     """
-    plain = text.lower().translate(NINES).split()
-    places = [i for i, pair in enumerate(zip(["", *plain], plain), 1) if pair in frames and i < len(plain)]
-    if not places:
-        return []
-    words = [match.span() for match in WORD.finditer(text)]
     starts = {m["first"] for m in held}
     seeds = [(m["first"], m["last"]) for m in held if m["kind"]]
     out = []
-    for i in places:
-        first = words[i][0]
-        after = frames[plain[i - 2] if i > 1 else "", plain[i - 1]]
-        for start, end in words[i : i + LONGEST]:
-            last = start + len(text[start:end].rstrip(".,;:!?"))
-            if last > start and word_after(text, last) in after:
-                value = text[first:last]
-                # A number is whole without the words behind it.
-                known = first in starts and any(map(str.isalpha, value))
-                if not known and not any(a < last and first < b for a, b in seeds):
-                    out.append({"value": value, "kind": None, "first": first, "last": last, "patterns": patterns(text, first, value)})
-                break
+    for match in islice(WORD.finditer(text, first), LONGEST):
+        last = match.start() + len(match[0].rstrip(".,;:!?"))
+        if last > match.start():
+            value = text[first:last]
+            # A number is whole without the words behind it.
+            known = first in starts and any(map(str.isalpha, value))
+            fits = not known and not any(a < last and first < b for a, b in seeds)
+            mention = {"value": value, "kind": None, "first": first, "last": last, "patterns": patterns(text, first, value)}
+            if mention["patterns"]:
+                out.append({"frame": mention["patterns"][-1], "fits": fits, "mention": mention})
     return out
 
 
-def _expected_mentions(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Mentions of any form where the ``edges`` of seeds expect a value."""
-    seeded = edges.where("pattern like 'frame %'").groupBy("pattern").agg(F.count("kind").alias("seeds"))
-    frames: dict[tuple[str, str], set[str]] = {}
-    for row in seeded.where(F.col("seeds") >= LEAST_SEEDS).select("pattern").toLocalIterator():
-        _, far, near, after = row["pattern"].split(" ")
-        frames.setdefault((far, near), set()).add(after)
-    shared = docs.sparkSession.sparkContext.broadcast(frames)
+def _read_expected(shared):
+    """What follows the marked contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(shared.value).view(bool)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = text.as_py() or ""
-                found = expected(text, mentions(text, fixed_forms(text)), shared.value) if shared.value else []
-                if found:
-                    rows.append({"doc_id": doc_id, "text_key": hashlib.blake2b(text.encode(), digest_size=12).hexdigest(), "mentions": found})
-            yield pa.RecordBatch.from_pylist(rows, schema=EXPECTED)
+            _, offsets = text_buffers(batch["text"])
+            for start, end in steps(offsets):
+                part = batch.slice(start, end - start)
+                codes, rows, places = context_codes(part["text"])
+                hits = marks[_slots(codes[:-1])] & (rows[1:] == rows[:-1])
+                row, place = rows[1:][hits], places[1:][hits]
+                out = []
+                for i in np.unique(row):
+                    text = part["text"][i].as_py()
+                    data, key = text.encode(), text_key(text)
+                    held = mentions(text, fixed_forms(text))
+                    for at in place[row == i]:
+                        options = followers(text, len(data[:at].decode()), held)
+                        out.append({"doc_id": part["doc_id"][i].as_py(), "text_key": key, "options": options})
+                yield pa.RecordBatch.from_pylist(out, schema=EXPECTED)
+
+    return run
+
+
+def _expected_mentions(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Mentions of any form between words that also stand before and after seeds.
 
-    return docs.mapInArrow(run, "doc_id long, text_key string, " + MENTIONS)
+    ``edges`` are those of seeds.  A frame of words expects a value if it holds
+    enough seeds and seeds are a fair share of all that follows its two words in
+    front, so what it yields grows with the seeds and not with the corpus.
+    """
+    seeded = edges.where("pattern like 'frame %'").groupBy("pattern").agg(F.count("kind").alias("seeds"))
+    front = F.concat_ws(" ", F.split_part("pattern", F.lit(" "), F.lit(2)), F.split_part("pattern", F.lit(" "), F.lit(3)))
+    frames = seeded.where(F.col("seeds") >= LEAST_SEEDS).withColumn("front", front)
+    frames = stored(frames.mapInArrow(_contexts, "pattern string, seeds long, context long"), "identifier-frames")
+    contexts = frames.groupBy("context").agg(F.sum("seeds").alias("seeds"))
+    seen = docs.mapInArrow(_count_contexts(_marked(contexts)), "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
+    telling = contexts.join(seen, "context").where(F.col("seeds") >= FAIR_SHARE * F.col("n")).select("context")
+    frames = stored(frames.join(telling, "context").select("context", F.col("pattern").alias("frame")), "telling-frames")
+    options = stored(docs.mapInArrow(_read_expected(_marked(frames)), "doc_id long, text_key string, " + OPTIONS), "expected-mentions")
+    options = options.select("doc_id", "text_key", F.explode("options").alias("o")).select("doc_id", "text_key", "o.*")
+    nearest = F.min_by(F.struct("fits", "mention"), "mention.last").alias("o")
+    found = options.join(frames.select("frame"), "frame").groupBy("doc_id", "text_key", "mention.first").agg(nearest)
+    return found.where("o.fits").select("doc_id", "text_key", F.array("o.mention").alias("mentions"))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +272,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(
                 {"doc_id": doc_id, "base": [f"{kind}:{a}:{b}" for a, b, kind in base], "mentions": held}
                 | {f"n_{kind}": sum(k == kind for _, _, k in base) for kind in KINDS}
-                | {"text_key": hashlib.blake2b(text.encode(), digest_size=12).hexdigest()}
+                | {"text_key": text_key(text)}
             )
         yield pa.RecordBatch.from_pylist(rows, schema=kind_of)
 
@@ -299,7 +382,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
             for text, more in zip(batch["text"].to_pylist(), batch["context_spans"].to_pylist()):
                 spans = [f"{kind}:{a}:{b}" for a, b, kind in fixed_forms(text or "")]
                 if more:
-                    key = hashlib.blake2b((text or "").encode(), digest_size=12).hexdigest()
+                    key = text_key(text or "")
                     spans += [span for held in more if held["k"] == key for span in held["found"]]
                 texts.append(redact(text, spans) if spans else text)
             columns = [c if i != at else pa.array(texts, batch.schema.types[at]) for i, c in enumerate(batch.columns)]

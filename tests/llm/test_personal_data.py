@@ -96,3 +96,15 @@ def test_empty_table(spark):
 def test_address_part_with_very_many_zeros():
     text = "0" * 5000 + "1.2.3.4 and 1.2.3." + "0" * 5000 + "256"
     assert fixed_forms(text) == [(0, 5007, "ip")]
+
+
+def test_unrelated_documents_change_nothing(spark):
+    # Made-up people and numbers.
+    rows = [(i, f"Hello, please call me +1 (555) 010-20{i} or write.") for i in range(10, 50)]
+    rows += [(100, "Hello, please call me ann_smith or write."), (101, "Hello, please call me 07304518 or write.")]
+    rng = random.Random(2)
+    more = [(1000 + i, " ".join(rng.choices(["of", "the", "river", "12", "stone", f"{i}@example.org", "77312"], k=60))) for i in range(300)]
+    schema = "doc_id long, text string"
+    alone = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, schema)).collect()}
+    among = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows + more, schema)).collect()}
+    assert alone[100] == ["phone:22:31"] and alone == {i: among[i] for i in alone}
