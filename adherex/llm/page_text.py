@@ -35,21 +35,24 @@ BLOCK_TAGS = set(
 EMPTY_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 SKIPPED_TAGS = set(
-    "aside audio button canvas dialog footer form head iframe nav noscript object script select style svg template "
+    "aside audio canvas dialog footer head iframe nav noscript object script select style svg template "
     "textarea title video".split()
 )
 # Words in a class, id or role that tell the same, unless the element holds the page's article.
 SKIPPED_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
-    "replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "discussion feedback footer gdpr guestbook masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo promoted reactions related replies respond responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Longer names of places for readers' comments, such as commentlist.
+COMMENTS = re.compile(r"\b(?:user|reader)?comments?(?:list|area|form|box|section|thread|wrap|wrapper|container|body|text|s)\b")
 # Elements that an opening tag closes if they are still open.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 WHITE = re.compile(r"\s+")
 NAME = re.compile(r"[a-z]+")
 # Names such as has-sidebar or no-comments tell what is in an element or missing, not what it is.
 HOLDS = re.compile(r"(?<!\S)(?:has|hide|no|with|without)[-_]\S+")
+ARTICLE = re.compile(r"(?:^|>)article\b")
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 
 
@@ -70,6 +73,14 @@ class Element:
             element = element.parent
         return False
 
+    def in_button(self) -> bool:
+        element = self
+        while element and element.tag not in BLOCK_TAGS:
+            if element.tag == "button":
+                return True
+            element = element.parent
+        return False
+
     def path(self) -> str:
         """Steps from the root, with ``!`` before those named as no article; other inline elements do not count."""
         steps, element = [], self
@@ -117,14 +128,16 @@ class Blocks(HTMLParser):
         names = NAME.findall(told)
         inside_article = any(e.tag in ("article", "main") for e in self.open)
         skipped = tag in SKIPPED_TAGS or (tag == "header" and not inside_article) or (bool(self.open) and self.open[-1].skipped)
-        aside = not SKIPPED_NAMES.isdisjoint(NAME.findall(HOLDS.sub("", told)))
+        itself = HOLDS.sub("", told)
+        # A form can be put around a whole page, so it is judged like an element named as no article.
+        aside = tag == "form" or not SKIPPED_NAMES.isdisjoint(NAME.findall(itself)) or bool(COMMENTS.search(itself))
         if tag in ("article", "main") and not (skipped or aside or tag in self.articles):
             # What holds the page's article is no menu, whatever its name.
             self.articles.add(tag)
             for element in self.open:
                 element.aside = False
         aside &= tag not in ("html", "body", "article", "main")
-        self.open.append(Element(self.open[-1] if self.open else None, tag, ".".join([tag, *names[:3]]), skipped, aside))
+        self.open.append(Element(self.open[-1] if self.open else None, tag, ".".join([tag, *names]), skipped, aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -151,6 +164,9 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     blocks = []
     for parts in parser.found:
         parts = [(element, data) for element, data in parts if not (element and element.in_aside_line())]
+        # A button belongs to the text only in the middle of it.
+        running = [i for i, (element, data) in enumerate(parts) if data.strip() and not (element and element.in_button())]
+        parts = parts[running[0] : running[-1] + 1] if running else []
         text = WHITE.sub(" ", "".join(data for _, data in parts)).strip()
         if text:
             blocks.append((parts[0][0].path() if parts[0][0] else "", text))
@@ -162,6 +178,10 @@ def asides(path: str) -> int:
     return f">{path}".count(">!")
 
 
+def in_article(path: str) -> bool:
+    return bool(ARTICLE.search(path))
+
+
 def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks, characters and punctuation marks on each path of every page, by first place."""
     path = pa.struct([("path", pa.string()), ("n", pa.int64()), ("chars", pa.int64()), ("marks", pa.int64())])
@@ -250,7 +270,10 @@ def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 known = {paths[c["place"]]: c["rich"] for c in content or []}
                 # Elements named as no article count only where the page has no paragraphs outside of them.
                 depth = min((asides(path) for path, rich in known.items() if rich), default=0)
-                texts.append("\n".join(text for path, text in blocks if path in known and asides(path) <= depth))
+                blocks = [(path, text) for path, text in blocks if path in known and asides(path) <= depth]
+                # Comments follow the article, whatever they are called.
+                ends = [i for i, (path, _) in enumerate(blocks) if known[path] and in_article(path)]
+                texts.append("\n".join(text for i, (path, text) in enumerate(blocks) if not ends or i <= ends[-1] or in_article(path)))
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     judged = pages.join(content.hint("shuffle_hash"), "page", "left").select("page_id", "url", "html", "content")

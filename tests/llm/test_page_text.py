@@ -59,6 +59,22 @@ def test_short_blocks_of_an_article_stay(spark):
     assert {r.text for r in main_text(df).collect()} == {f"{long}\nYes\nNo\n1\n2"}
 
 
+def test_forms_buttons_and_comments_of_ordinary_pages(spark):
+    more = f"{LONG} More of it, too."
+    pages = {
+        f"<form id=aspnet><div class=page><p>{LONG}</p></div><input></form>": LONG,
+        f"<form id=aspnet><nav>Menu</nav><article><p>{LONG}</article><div class=foot>x</div></form>": LONG,
+        f"<article><p>{LONG} Press <button>Save</button> to keep it. <button>Share</button></p><button>Print</button></article>": f"{LONG} Press Save to keep it.",
+        f"<div class=post><p>{LONG}</div><ol class=commentlist><li><p>{more}</ol>": LONG,
+        f"<div class=post><p>{LONG}</div><div id=discussion><p>{more}</div>": LONG,
+        f"<h1>The title of it</h1><article><p>{LONG}</article><div class=voices><p>{more}</div>": f"The title of it\n{LONG}",
+        f"<div class='post commentary'><p>{LONG}</div>": LONG,
+        f"<div class='a b c story'><p>{LONG}</div><div class='a b c menu'><p>{more}</div>": LONG,
+    }
+    df = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(df).collect()} == dict(enumerate(pages.values()))
+
+
 def test_very_deep_and_unclosed_markup():
     assert text_blocks("<div>" * 3000 + "deep" + "</p>" * 100)[0][1] == "deep"
 
