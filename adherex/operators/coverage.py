@@ -132,10 +132,22 @@ def pdc(fills: DataFrame, as_of: dt.date = AS_OF, window_days: int = FEATURE_WIN
     return covered.withColumn("prior_pdc", F.col("days_covered") / F.lit(float(window_days)))
 
 
-def _supplied_days(fills: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
-    """Distinct days supplied by fills dated on or after ``as_of - n``, unclipped."""
-    recent = fills_in_window(fills, as_of, window_days, upper_bound=False)
-    return covered_spans(recent).groupBy("patient_id").agg(F.sum("days").alias("days_covered"))
+def supplied_days(fills: DataFrame, as_of: dt.date, windows: dict[str, int]) -> DataFrame:
+    """Per patient and window ``name -> n``, the distinct days supplied by fills dated on or after ``as_of - n``.
+
+    Supply is not clipped.  One ordered scan serves all windows: a start day adds
+    the days that no earlier start day of the same window has reached.  A
+    patient without fills in a window has null there.
+    """
+    recent = fills_in_window(fills, as_of, max(windows.values()), upper_bound=False)
+    starts = recent.groupBy("patient_id", F.col("fill_date").alias("_s")).agg(F.max("supply_end").alias("_e"))
+    earlier = Window.partitionBy("patient_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    for name, n in windows.items():
+        inside = F.col("_s") >= F.date_sub(lit_date(as_of), n)
+        reach = F.max(F.when(inside, F.col("_e"))).over(earlier)
+        added = F.greatest(F.datediff("_e", F.greatest("_s", reach)), F.lit(0))
+        starts = starts.withColumn(name, F.when(inside, added))
+    return starts.groupBy("patient_id").agg(*[F.sum(name).alias(name) for name in windows])
 
 
 def pdc_unclipped(
@@ -146,7 +158,7 @@ def pdc_unclipped(
     Supply after ``as_of`` counts and earlier fills never do, so the ratio can
     exceed 1; it is rounded to 4 places, halves away from zero.
     """
-    return _supplied_days(fills, as_of, window_days).select(
+    return supplied_days(fills, as_of, {"days_covered": window_days}).select(
         "patient_id",
         "days_covered",
         F.lit(window_days).alias("window_days"),
@@ -224,9 +236,7 @@ def adherence_label_unclipped(
     threshold: float = ADHERENCE_THRESHOLD,
 ) -> DataFrame:
     """Warehouse label: distinct days supplied by fills dated in the last n days, unclipped."""
-    supplied = _supplied_days(fills, as_of, window_days).withColumnRenamed(
-        "days_covered", "days_covered_90d"
-    )
+    supplied = supplied_days(fills, as_of, {"days_covered_90d": window_days})
     return (
         patients.select("patient_id")
         .join(supplied, "patient_id", "left")
@@ -376,3 +386,35 @@ def persistence_by_drug_class(
 ) -> DataFrame:
     """Persistence per patient and normalised drug class; fills without a class are left out."""
     return persistence(by_class(fills), as_of, grace_days, ["patient_id", "drug_class"])
+
+
+def adherence_by_year(fills: DataFrame, years: tuple[int, ...] = (2022, 2023), threshold: float = ADHERENCE_THRESHOLD) -> DataFrame:
+    """Share of treated patients covered on enough days, per year and normalised drug class.
+
+    A patient is treated if fills of the class are dated on two or more days of
+    the year.  Their coverage is taken from the first of these days to the end
+    of the year, with what earlier fills still supply.
+    """
+    keys = ["patient_id", "drug_class"]
+    classed = by_class(fills)
+    year = F.year("fill_date")
+    treated = (
+        classed.filter(year.isin(*years))
+        .groupBy(*keys, year.alias("year"))
+        .agg(F.min("fill_date").alias("_first"), F.max("fill_date").alias("_last"))
+        .filter(F.col("_first") < F.col("_last"))
+        .withColumn("_end", F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)))
+    )
+    days = F.sum(F.coalesce(overlap_days("span_start", "span_end", F.col("_first"), F.col("_end")), F.lit(0)))
+    share = (
+        treated.join(covered_spans(classed, keys), keys)
+        .groupBy(*keys, "year", "_first", "_end")
+        .agg((days / F.datediff("_end", "_first")).alias("pdc"))
+    )
+    adherent = F.count(F.when(F.col("pdc") >= threshold, 1))
+    return share.groupBy("year", "drug_class").agg(
+        F.count("*").alias("n_treated"),
+        adherent.alias("n_adherent"),
+        (adherent / F.count("*")).alias("adherence_rate"),
+        F.avg("pdc").alias("mean_pdc"),
+    )

@@ -85,6 +85,18 @@ def balanced_class_weights(train: DataFrame, label: str) -> DataFrame:
     )
 
 
+def training_class_weights(df: DataFrame, label: str, test_fraction: float = TEST_FRACTION) -> DataFrame:
+    """The balanced class weights of the rows that ``stratified_split`` would train on.
+
+    The split's class sizes follow from the class counts, so no row is ranked.
+    """
+    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+    quotas = test_quotas(counts, test_fraction)
+    train = {c: n - quotas[c] for c, n in counts.items() if n > quotas[c]}
+    rows = [(c, n, sum(train.values()) / (len(train) * n)) for c, n in train.items()]
+    return df.sparkSession.createDataFrame(rows, f"{label} {dict(df.dtypes)[label]}, n_train long, weight double")
+
+
 def with_class_weights(train: DataFrame, label: str, weight: str = "weight") -> DataFrame:
     """Training rows with their balanced class weight attached."""
     weights = balanced_class_weights(train, label).select(label, F.col("weight").alias(weight))

@@ -238,6 +238,30 @@ def training_panel(patients: DataFrame, refills: DataFrame, dates: list[dt.date]
     return zero_fill(joined.select("patient_id", "as_of", *MODEL_FEATURES, LABEL))
 
 
+TRAJECTORY_PERIODS = 6
+PERIOD_DAYS = 30
+
+
+def adherence_trajectory(patients: DataFrame, refills: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
+    """Coverage of the six 30-day periods before each date of the training panel, as known then, and its slope.
+
+    One row per row of ``training_panel``.  ``pdc_1`` is the most recent
+    period; ``pdc_slope`` is the least-squares slope of the shares per period.
+    """
+    fills = fills_known_at(refills, dates or cov.month_ends(*PANEL_MONTHS))
+    keys, as_of = ["patient_id", "as_of"], F.col("as_of")
+    known = fills.groupBy(*keys).agg(F.lit(1).alias("_any")).drop("_any")
+    recent = fills.filter(F.col("supply_end") > F.date_sub(as_of, TRAJECTORY_PERIODS * PERIOD_DAYS))
+    periods = range(1, TRAJECTORY_PERIODS + 1)
+    windows = {f"pdc_{k}": (F.date_sub(as_of, PERIOD_DAYS * (k - 1)), PERIOD_DAYS) for k in periods}
+    covered = cov.days_covered_in_windows(cov.covered_spans(recent, keys), windows, keys)
+    shares = patients.select("patient_id").join(known, "patient_id").join(covered, keys, "left")
+    shares = shares.select(*keys, *[(F.coalesce(name, F.lit(0)) / F.lit(float(PERIOD_DAYS))).alias(name) for name in windows])
+    middle = (TRAJECTORY_PERIODS + 1) / 2
+    slope = sum((middle - k) * F.col(f"pdc_{k}") for k in periods) / sum((middle - k) ** 2 for k in periods)
+    return shares.withColumn("pdc_slope", slope)
+
+
 def feature_table_warehouse(
     patients: DataFrame,
     refills: DataFrame,
@@ -270,15 +294,15 @@ def feature_table_warehouse(
             F.least(F.lit(1.0), ratio_half_up("_open_supply", window_days, 4)),
         ).alias("prior_mpr"),
     )
-    pdc = cov.pdc_unclipped(fills, as_of, window_days).select("patient_id", "prior_pdc")
-    label = cov.adherence_label_unclipped(patients, fills, as_of, label_days, threshold).select(
-        "patient_id", LABEL
+    supplied = cov.supplied_days(fills, as_of, {"_days": window_days, "_label_days": label_days}).select(
+        "patient_id",
+        ratio_half_up("_days", window_days, 4).alias("prior_pdc"),
+        cov.label_from_days(F.coalesce("_label_days", F.lit(0)), label_days, threshold).alias(LABEL),
     )
     joined = (
         patients.select("patient_id", "age", "chronic_flag")
         .join(per_patient, "patient_id", "left")
-        .join(pdc, "patient_id", "left")
-        .join(label, "patient_id", "left")
+        .join(supplied, "patient_id", "left")
     )
     defaults = {c: 0 for c in WAREHOUSE_COLUMNS if c not in ("patient_id", "age", "chronic_flag")}
     defaults["avg_days_supply"] = 30.0

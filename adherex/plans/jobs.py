@@ -180,6 +180,11 @@ def adherence_by_drug_class_job(spark: SparkSession, data_dir: str) -> DataFrame
     return cov.adherence_by_drug_class(_fills(spark, data_dir))
 
 
+def adherence_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly share of treated patients covered on at least 80% of days, per drug class."""
+    return cov.adherence_by_year(_fills(spark, data_dir))
+
+
 def adherence_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of patients adherent over the last 90 days."""
     return qa.adherence_rate(adherence_label_job(spark, data_dir))
@@ -289,6 +294,12 @@ def training_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(panel, run_path(spark, "training_panel"))
 
 
+def adherence_trajectory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write each panel row's coverage in the six periods before its date."""
+    trajectory = ft.adherence_trajectory(*_patients_refills(spark, data_dir))
+    return write_parquet(trajectory, run_path(spark, "adherence_trajectory"))
+
+
 def features_csv_export_job(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, fmt: str = "parquet"
 ) -> DataFrame:

@@ -80,8 +80,7 @@ def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the training rows."""
-    split = prep.stratified_split(_labels(spark, data_dir), LABEL)
-    return prep.balanced_class_weights(split.filter(F.col("split") == "train"), LABEL)
+    return prep.training_class_weights(_labels(spark, data_dir), LABEL)
 
 
 def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
