@@ -134,3 +134,52 @@ def test_export_takes_the_place_of_the_last(spark):
     n = features_csv_export_job(spark, data).count()
     again = features_csv_export_job(spark, data)
     assert again.count() == n and len({f.rsplit("/", 1)[0] for f in again.inputFiles()}) == 1
+
+
+def test_a_batch_reads_only_the_buckets_of_its_claims(spark, tmp_path):
+    data = sf_dir("0.001")
+    refills = read_table(spark, data, "refills")
+    claims = ClaimStore(spark, str(tmp_path / "claims"), buckets=64)
+    claims.initialise(refills)
+    one = refills.filter("patient_id is not null and patient_id <> 'P999000000001'").first().refill_id
+    one = spark.createDataFrame([(one,)], "refill_id string")
+    versions = claims.versions_of(one)
+    read = {f.split("bucket=")[1].split("/")[0] for f in versions.inputFiles() if "/snapshot/" in f}
+    assert len(read) == 1 and versions.count() == refills.join(one, "refill_id", "left_semi").count()
+    # A claim is found where it ever was, whoever has it now.
+    for key in ("rx_id", "patient_id"):
+        wanted = refills.join(one, "refill_id", "left_semi").select(key).distinct()
+        expected = refills.join(wanted, key, "left_semi").select("refill_id").distinct()
+        assert _rows(claims.claims_of(key, wanted)) == _rows(expected)
+    assert claims.versions_of(one.filter("false")).collect() == []
+
+
+def test_stream_stopped_half_way_with_compaction_equals_full_rebuild(spark, tmp_path):
+    from adherex.streaming.ingest import ingest_batch, run_stream
+    from adherex.streaming.refresh import refresh_features
+
+    data = sf_dir("0.001")
+    patients, refills, feed = (read_table(spark, data, name) for name in ("patients", "refills", "refill_feed"))
+    feed.repartition(5).write.parquet(str(tmp_path / "landing"))
+    store = FeatureStore(spark, str(tmp_path / "features"))
+    store.initialise(ft.feature_table(patients, refills))
+    refresh = refresh_features(patients, store, compact_every=2)
+    done = []
+
+    def failing(claims, accepted, batch_id):
+        refresh(claims, accepted, batch_id)
+        done.append(batch_id)
+        if len(done) == 3:
+            # The batch is written but not committed, so it comes again.
+            raise RuntimeError("executor lost")
+
+    run = lambda on_batch: run_stream(
+        spark, refills, str(tmp_path / "landing"), str(tmp_path / "claims"), 1, on_batch, compact_every=2
+    )
+    with pytest.raises(Exception):
+        run(failing)
+    _, claims = run(failing)
+    assert done[2] == done[3] and len(set(done)) >= 4
+    full = ingest_batch(spark, refills, feed, str(tmp_path / "batch"))
+    assert _rows(claims.current().select(*full.columns)) == _rows(full)
+    assert _rows(store.current()) == _rows(ft.feature_table(patients, full))
