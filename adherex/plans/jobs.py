@@ -18,6 +18,7 @@ from adherex.operators import coverage as cov
 from adherex.operators import patient_features as pf
 from adherex.operators import quality as qa
 from adherex.operators import feed as fd
+from adherex.operators.restatement import adherence_restatement
 from adherex.operators.refills import (
     current_versions,
     duplicates_audit,
@@ -386,6 +387,12 @@ def persistence_by_drug_class_job(spark: SparkSession, data_dir: str) -> DataFra
     return cov.persistence_by_drug_class(fills)
 
 
+def adherence_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's adherence rate changes as late and corrected claims arrive."""
+    dates = cov.month_ends(dt.date(2022, 6, 1), AS_OF)
+    return adherence_restatement(*_patients_refills(spark, data_dir), dates)
+
+
 def feed_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected lines per landing file."""
     return fd.file_summary(fd.parse_feed(read_table(spark, data_dir, "refill_feed")))
