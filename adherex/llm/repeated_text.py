@@ -248,13 +248,23 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
     before in the same one; strings are judged on the input.  Returns per
     document its length ``n_bytes``, ``n_removed``, the number of maximal removed
     runs ``n_spans``, and the remaining bytes as ``kept`` with their SHA-256.
-    Rows without a doc_id are left out; of rows that repeat one, each is cut by
-    the repeats of all.  Strings are told apart by 64-bit codes.
+    Rows without a doc_id are left out.  Rows that share one count as documents
+    of their own, ordered by text, so of equal rows the first stays whole.
+    Strings are told apart by 64-bit codes.
     """
-    spark = docs.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.where("doc_id is not null")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _cut_repeats(docs, length, seed)
+    # Numbers rise with the order of the rows, and are stored so that they stay.
+    rows = stored(docs.orderBy("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts-in-order")
+    cut = _cut_repeats(rows.select(F.col("row").alias("doc_id"), "text"), length, seed).withColumnRenamed("doc_id", "row")
+    return cut.join(rows.select("row", "doc_id"), "row").select(*COLUMNS)
+
+
+def _cut_repeats(docs: DataFrame, length: int, seed: int) -> DataFrame:
+    """``without_repeats`` for texts with unique ids."""
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = docs.mapInArrow(_sample(length, seed), SAMPLE).repartition(n_parts, "deal").mapInArrow(_settle, RANGES)
     per_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "settled")).alias("ranges"))
     touched = stored(docs.join(per_doc, "doc_id"), "texts-with-repeats")

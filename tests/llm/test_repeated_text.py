@@ -50,5 +50,14 @@ def test_equals_the_table_of_all_strings(spark, length, seed):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got.values())
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(1)
+    a, b = ("".join(rng.choices("abcdefgh", k=250)) for _ in range(2))
+    rows = [(7, "b" + b), (7, "a" + a), (7, "a" + a), (3, b), (9, None), (9, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.kept.decode()) for r in without_repeats(df).collect())
+    assert got == [(3, 250, 0, b), (7, 251, 0, "a" + a), (7, 251, 250, "b"), (7, 251, 251, ""), (9, 0, 0, ""), (9, 0, 0, "")]
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
