@@ -26,6 +26,8 @@ from adherex.sources.tables import REFILLS_SCHEMA
 
 LAPSE_DAYS = 7
 DAY_MS = 86_400_000
+# Fill day of versions that do not count; in days since 1970, as all days here.
+NEVER = (LAST_DAY - dt.date(1970, 1, 1)).days
 
 ALERTS = "rx_id string, supply_end int, alert_date int, patient_id string"
 CLAIM = "refill_id string, patient_id string, fill int, supply_end int"
@@ -44,7 +46,7 @@ def judge_days(claims: dict, waiting: dict, raised: set, first: int, last: int,
     stays the same, so only days with a change are visited.
     """
     days = {first} | {day for day, _ in waiting}
-    days |= {c[1] for c in claims.values()} | {c[2] for _, *c in waiting.values() if c[1] is not None}
+    days |= {c[1] for c in claims.values()} | {w[2] for w in waiting.values()}
     days = sorted(d for d in days if first <= d <= last)
     loads: dict[int, list] = {}
     for day, claim in [k for k in waiting if k[0] <= last]:
@@ -52,10 +54,7 @@ def judge_days(claims: dict, waiting: dict, raised: set, first: int, last: int,
     due = []
     for day, following in pairwise([*days, last + 1]):
         for claim, version in loads.get(day, []):
-            if version[1] is None:
-                claims.pop(claim, None)
-            else:
-                claims[claim] = version
+            claims[claim] = version
         known = [(end, claim, patient) for claim, (patient, fill, end) in claims.items() if fill <= day]
         if not known:
             continue
@@ -71,20 +70,18 @@ def _watch(lapse_days: int):
     """State function of one prescription."""
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[0] is None:
+            return
         judged, claims, waiting, raised = state.get if state.exists else (None, [], [], [])
         claims = {c[0]: tuple(c[1:]) for c in claims}
         waiting = {(w[0], w[2]): (w[1], *w[3:]) for w in waiting}
         raised = set(raised)
         if not state.hasTimedOut:
             for batch in batches:
-                columns = [batch[c].astype(object).where(batch[c].notna(), None) for c in VERSION_COLUMNS]
-                for day, loaded, claim, patient, fill, end in zip(*columns):
+                for day, loaded, claim, *version in zip(*[batch[c].tolist() for c in VERSION_COLUMNS]):
                     # Of a claim's loads on one day the last counts.
-                    if claim is not None and loaded >= waiting.get((day, claim), (loaded,))[0]:
-                        whole = (None, None) if fill is None else (int(fill), int(end))
-                        waiting[int(day), claim] = (int(loaded), patient, *whole)
-        if not waiting and not claims:
-            return
+                    if loaded >= waiting.get((day, claim), (loaded,))[0]:
+                        waiting[day, claim] = (loaded, *version)
         over = state.getCurrentWatermarkMs() // DAY_MS - 1
         first = min(day for day, _ in waiting) if judged is None else judged + 1
         due = judge_days(claims, waiting, raised, first, over, lapse_days) if first <= over else []
@@ -99,7 +96,7 @@ def _watch(lapse_days: int):
         )
         ahead = [day for day, _ in waiting] + [c[1] for c in claims.values() if c[1] > judged]
         ahead += [c[2] + lapse_days for c in claims.values() if c[2] not in raised]
-        ahead = [day for day in ahead if day > judged]
+        ahead = [day for day in ahead if judged < day < NEVER]
         if ahead:
             state.setTimeoutTimestamp((min(ahead) + 1) * DAY_MS)
         if due:
@@ -124,8 +121,7 @@ def supply_lapse_alerts(claims: DataFrame, lapse_days: int = LAPSE_DAYS) -> Data
     Rows without rx_id only let time pass.
     """
     counts = F.col("patient_id").isNotNull() & F.col("fill_date").isNotNull() & (F.col("days_supply") > 0)
-    fill = F.when(counts, F.unix_date("fill_date"))
-    last = F.unix_date(lit_date(LAST_DAY))
+    fill = F.when(counts, F.unix_date("fill_date")).otherwise(NEVER)
     versions = claims.select(
         "rx_id",
         "loaded_at",
@@ -134,7 +130,7 @@ def supply_lapse_alerts(claims: DataFrame, lapse_days: int = LAPSE_DAYS) -> Data
         "refill_id",
         "patient_id",
         fill.alias("fill"),
-        (fill + F.least("days_supply", last - fill)).alias("supply_end"),
+        F.when(counts, fill + F.least("days_supply", NEVER - fill)).otherwise(NEVER).alias("supply_end"),
     )
     # Rows loaded in the same second can fall into two batches; with a day's delay none is late.
     alerts = (
