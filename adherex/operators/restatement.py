@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adherex import ADHERENCE_THRESHOLD, LABEL_WINDOW_DAYS
+from adherex.operators.coverage import WORD, day_bits
 from adherex.operators.refills import COVERAGE_COLUMNS, only_valid
 
 WAITS = (0, 30, 60, 90, 180)
-# Days per long; its sign bit stays free.
-WORD = 60
 
 
 def version_validity(refills: DataFrame, columns: tuple[str, ...] = COVERAGE_COLUMNS) -> DataFrame:
@@ -36,16 +35,6 @@ def version_validity(refills: DataFrame, columns: tuple[str, ...] = COVERAGE_COL
     return versions.select("refill_id", "known_from", following.alias("known_until"), "_claim.*")
 
 
-def _bits(first: Column, end: Column, word: int) -> Column:
-    """The days from ``first`` to before ``end`` that fall into a word, as bits."""
-
-    def below(day: Column) -> Column:
-        inside = F.least(F.greatest(day - word * WORD, F.lit(0)), F.lit(WORD))
-        return F.call_function("shiftleft", F.lit(1).cast("long"), inside)
-
-    return below(end) - below(first)
-
-
 def adherence_restatement(
     patients: DataFrame,
     refills: DataFrame,
@@ -79,7 +68,7 @@ def adherence_restatement(
 
     known = {f"_w{wait}": stands(wait) for wait in waits} | {"_final": F.col("known_until").isNull()}
     covered = fills.groupBy("patient_id", "as_of").agg(
-        *[F.bit_or(F.when(c, _bits(first, end, w))).alias(f"{name}_{w}") for name, c in known.items() for w in words]
+        *[F.bit_or(F.when(c, day_bits(first, end, w))).alias(f"{name}_{w}") for name, c in known.items() for w in words]
     )
 
     def adherent(name: str) -> Column:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from adherex.operators import coverage as cov
-from adherex.operators.refills import fills_known_at, unfilled_prescriptions, valid_fills
+from adherex.operators.refills import fills_known_at, sequences_known_at, unfilled_prescriptions, valid_fills
 from adherex.plans.features import training_panel
 from adherex.sources import read_table
 from adherex.sources.tables import PRESCRIPTIONS_SCHEMA, REFILLS_SCHEMA
@@ -63,6 +63,42 @@ def test_label_looks_ahead_only(spark):
     assert got == {"P1": (0, 1, 30), "P2": (1, 1, 30)}
 
 
+def _put_in_order_per_date(table):
+    """Whether rows are put in order after they were multiplied by the dates."""
+    lines = table._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for i, line in enumerate(lines):
+        if line.lstrip(" :+-").startswith("Window"):
+            for below, inside in zip(depth[i + 1 :], lines[i + 1 :]):
+                if below <= depth[i]:
+                    break
+                if "Generate" in inside:
+                    return True
+    return False
+
+
+def test_panel_puts_fills_in_order_once_for_all_dates(spark):
+    rows = refill_rows("P1", [("01-01", 30), ("02-05", 30)])
+    assert not _put_in_order_per_date(training_panel(patients_df(spark, ["P1"]), refills_df(spark, rows)))
+
+
+def test_gaps_follow_the_fills_known_at_each_date(spark):
+    rows = [
+        _claim("A", D(2023, 1, 1), 10, dt.datetime(2023, 1, 2)),
+        _claim("C", D(2023, 1, 21), 10, dt.datetime(2023, 1, 22), "P2"),
+        # arrives late and falls between the two
+        _claim("B", D(2023, 1, 11), 5, dt.datetime(2023, 2, 10), "P2"),
+    ]
+    known = sequences_known_at(refills_df(spark, rows), [D(2023, 2, 28), D(2023, 1, 31)])
+    assert sorted((r.as_of, r.refill_id, r.refill_gap_days, r.opens_rx) for r in known.collect()) == [
+        (D(2023, 1, 31), "A", 0, True),
+        (D(2023, 1, 31), "C", 10, True),
+        (D(2023, 2, 28), "A", 0, True),
+        (D(2023, 2, 28), "B", 0, True),
+        (D(2023, 2, 28), "C", 5, False),
+    ]
+
+
 def test_no_claims(spark):
     empty = spark.createDataFrame([], REFILLS_SCHEMA)
     assert training_panel(patients_df(spark, ["P1"]), empty).collect() == []
