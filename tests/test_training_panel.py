@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from adherex.operators import coverage as cov
 from adherex.operators.refills import fills_known_at, sequences_known_at, unfilled_prescriptions, valid_fills
-from adherex.plans.features import training_panel
+from adherex.plans.features import adherence_trajectory, training_panel
 from adherex.sources import read_table
 from adherex.sources.tables import PRESCRIPTIONS_SCHEMA, REFILLS_SCHEMA
 from tests.conftest import sf_dir
@@ -82,6 +82,11 @@ def test_panel_puts_fills_in_order_once_for_all_dates(spark):
     assert not _put_in_order_per_date(training_panel(patients_df(spark, ["P1"]), refills_df(spark, rows)))
 
 
+def test_trajectory_puts_no_fills_in_order_per_date(spark):
+    rows = refill_rows("P1", [("01-01", 30), ("02-05", 30)])
+    assert not _put_in_order_per_date(adherence_trajectory(patients_df(spark, ["P1"]), refills_df(spark, rows)))
+
+
 def test_gaps_follow_the_fills_known_at_each_date(spark):
     rows = [
         _claim("A", D(2023, 1, 1), 10, dt.datetime(2023, 1, 2)),
