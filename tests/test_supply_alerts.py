@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from adherex.sources import read_table
-from adherex.streaming.alerts import pass_time, raised_alerts, run_alerts
+from adherex.streaming.alerts import pass_time, raise_alerts, raised_alerts, run_alerts
 from tests.conftest import sf_dir
 from tests.fills import refills_df
 from tests.helpers import assert_frames_match, duck, sql_text
@@ -62,3 +62,16 @@ def test_equals_the_statement_over_the_whole_table(spark, tmp_path):
     got = raised_alerts(spark, str(tmp_path), D(2023, 12, 31)).toPandas()
     assert len(got) > 100
     assert_frames_match(got, duck(data, sql_text("streaming/lapsed_supplies.sql")), ["rx_id", "supply_end"])
+
+
+def test_a_repeated_batch_writes_each_alert_once_and_looks_at_few_prescriptions(spark, tmp_path):
+    root = str(tmp_path)
+    first = [_claim(f"A{i}", D(2023, 1, 1), 200, T(2023, 1, 2), rx=f"RX{i}") for i in range(20)]
+    first.append(_claim("B", D(2023, 1, 1), 10, T(2023, 1, 2), rx="RXB"))
+    second = [_claim("C", D(2023, 1, 25), 10, T(2023, 2, 1), rx="RXC")]
+    third = [_claim("D", D(2023, 2, 28), 10, T(2023, 3, 1), rx="RXD")]
+    for batch_id, rows in [(0, first), (1, second), (1, second), (2, third), (2, third)]:
+        raise_alerts(refills_df(spark, rows), root, batch_id)
+    alerts = sorted((r.rx_id, r.alert_date) for r in raised_alerts(spark, root).collect())
+    assert alerts == [("RXB", D(2023, 1, 18)), ("RXC", D(2023, 2, 11))]
+    assert {r.rx_id for r in spark.read.parquet(f"{root}/work/batch=2").collect()} == {"RXC"}
