@@ -100,7 +100,7 @@ RF_MEMORY_MB = 1024
 # Bagging draws by partition, so the layout of the training rows is part of the
 # model: it follows from the rows alone, which gives the same forest on any cluster.
 ROWS_PER_PARTITION = 50_000
-FEWEST_PARTITIONS = 8
+FEWEST_PARTITIONS = 64
 
 
 def training_input(df: DataFrame, keys: tuple[str, ...] = ("patient_id",)) -> DataFrame:
