@@ -99,6 +99,13 @@ def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
     assert {r.patient_id: tuple(r) for r in store.current().collect()} == expected
 
 
+def test_large_tables_become_many_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("adherex.sources.sinks.ROWS_PER_CSV_FILE", 10)
+    df = spark.range(95).selectExpr("id", "concat('line', char(10), id) t").coalesce(1)
+    back = write_csv(df, str(tmp_path / "many"))
+    assert len(back.inputFiles()) == 10 and _rows(back) == _rows(df)
+
+
 def test_csv_tables_read_under_declared_schemas(spark, tmp_path):
     data = sf_dir("0.001")
     for name in ("patients", "prescriptions", "refills", "refill_feed"):
