@@ -161,6 +161,16 @@ def test_a_batch_reads_only_the_buckets_of_its_claims(spark, tmp_path):
     assert claims.versions_of(one.filter("false")).collect() == []
 
 
+def test_indexes_are_laid_when_first_needed(spark, tmp_path):
+    refills = refills_df(spark, refill_rows("A", [("07-01", 30), ("08-01", 30)], rx="RX-A"))
+    claims = ClaimStore(spark, str(tmp_path / "claims"))
+    claims.initialise(refills)
+    assert claims.current().count() == 2
+    assert [f.name for f in (tmp_path / "claims").iterdir()] == ["snapshot"]
+    assert claims.versions_of(refills.select("refill_id")).count() == 2
+    assert (tmp_path / "claims" / "claim_index").exists()
+
+
 def test_stream_stopped_half_way_with_compaction_equals_full_rebuild(spark, tmp_path):
     from adherex.streaming.ingest import ingest_batch, run_stream
     from adherex.streaming.refresh import refresh_features
