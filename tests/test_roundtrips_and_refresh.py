@@ -171,6 +171,24 @@ def test_indexes_are_laid_when_first_needed(spark, tmp_path):
     assert (tmp_path / "claims" / "claim_index").exists()
 
 
+def test_a_batch_reads_the_current_fills_once(spark, tmp_path, monkeypatch):
+    refills = refills_df(spark, refill_rows("A", [("07-01", 30)], rx="RX-A") + refill_rows("B", [("07-15", 90)], rx="RX-B"))
+    patients = patients_df(spark, ["A", "B"])
+    # A feed line made up for the test.
+    line = ("dispense_a.csv", 2, dt.datetime(2023, 11, 2), "RF-NEW", "RX-B", "B", "statin", "2023-10-12", "90", "1")
+    claims = ClaimStore(spark, str(tmp_path / "claims"))
+    claims.initialise(refills)
+    store = FeatureStore(spark, str(tmp_path / "features"))
+    store.initialise(ft.feature_table(patients, refills))
+    claims.apply(spark.createDataFrame([line], FEED_SCHEMA), batch_id=0)
+    looks = []
+    read = ClaimStore.versions_of
+    monkeypatch.setattr(ClaimStore, "versions_of", lambda self, *a, **b: looks.append(a) or read(self, *a, **b))
+    assert [r.patient_id for r in refresh_batch(patients, claims, store, 0).collect()] == ["B"]
+    # Once for the claims of the batch and once for the fills.
+    assert len(looks) == 2
+
+
 def test_stream_stopped_half_way_with_compaction_equals_full_rebuild(spark, tmp_path):
     from adherex.streaming.ingest import ingest_batch, run_stream
     from adherex.streaming.refresh import refresh_features
