@@ -214,8 +214,9 @@ def risk_scores_current_job(spark: SparkSession, data_dir: str, model_dir: str |
     ``model_dir`` names models that a train job saved; without it, models are
     fitted on the same data first.
     """
+    raw = write_parquet(_raw_model_input(spark, data_dir), run_path(spark, "model_data", "all_rows"))
     if model_dir is None:
         model_dir = run_path(spark, "models")
-        train_models(_prepared(spark, data_dir)[0], model_dir)
-    rows = qa.impute_zero(_raw_model_input(spark, data_dir), FEATURES)
-    return score_models(load_models(model_dir), rows)
+        prepared = prepare_model_data(raw, run_path(spark, "model_data"))
+        train_models(prepared.filter(F.col("split") == "train"), model_dir)
+    return score_models(load_models(model_dir), qa.impute_zero(raw, FEATURES))
