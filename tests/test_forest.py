@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from adherex.operators import models as md
 from adherex.operators.forest import grow_forest
 
 
@@ -48,3 +49,10 @@ def test_leaves_that_predict_the_same_class_are_merged(spark):
     model = _fit(rows)
     assert {f for tree in model.getOrDefault(model.splitFeature) for f in tree} == {-1}
     assert model.transform(rows).first().probability[1] == pytest.approx(0.9, abs=0.03)
+
+
+def test_training_rows_are_not_shuffled(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("cast(id as string) patient_id", "id % 7 a", "id % 5 b", "cast(id % 7 > 3 as int) y")
+    monkeypatch.setattr(type(rows), "repartition", lambda *_: pytest.fail("the training rows were shuffled"))
+    model = md.fit_random_forest(rows, ["a", "b"], "y", trees=3, depth=2, leaf=5, per_split="2")
+    assert [r.importance for r in md.forest_importances(model, ["a", "b"]).collect()] == pytest.approx([0, 1])
